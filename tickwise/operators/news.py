@@ -153,7 +153,8 @@ def first_arrivals(responses: DataFrame, keep_arrival: bool = False) -> DataFram
 
 def headlines_to_append(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Headlines of an incoming batch with a (ticker, title) not stored yet."""
-    return first_arrivals(incoming).join(stored.select(*NEWS_KEY), list(NEWS_KEY), "left_anti")
+    fresh = first_arrivals(incoming)
+    return fresh.join(stored.select(*NEWS_KEY), list(NEWS_KEY), "left_anti").select(*fresh.columns)
 
 
 def split_responses(responses: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:

@@ -82,7 +82,7 @@ def first_valid_arrivals(landings: DataFrame, keep_arrival: bool = False) -> Dat
 def bars_to_append(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Bars of an incoming batch whose key is not stored yet: first valid incoming arrival."""
     fresh = first_valid_arrivals(incoming)
-    return fresh.join(stored.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+    return fresh.join(stored.select(*BAR_KEY), list(BAR_KEY), "left_anti").select(*fresh.columns)
 
 
 def split_landings(landings: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
