@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import dataset, diagnostics, news, prices, sentiment, serving, universe
+from pyspark.sql import functions as F
+
+from tickwise.operators import dataset, diagnostics, model, news, prices, sentiment, serving, universe
 from tickwise.operators.indicators import technical_features as _technical_features
 from tickwise.operators.indicators import with_changes
 from tickwise.operators.prices import as_doubles
+from tickwise.plans import jobs
+from tickwise.session import scratch_dir
 from tickwise.sources.tables import landed
+from tickwise.streaming import ingest as streams
 
 # The run is "now" at this instant; stores hold what was fetched before STORE_CUT.
 AS_OF = "2027-01-01T00:00:00Z"
@@ -341,9 +346,143 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stand_in_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from tickwise.functions.decision import predicted_class, stand_in_p_up
 
     test = _training_set(spark, folder).where(F.col("split") == "test")
     return test.withColumn("prediction", predicted_class(stand_in_p_up(F.col("stochastic"))))
+
+
+# --- stored tables written by the jobs ------------------------------------------------------
+
+
+def _fresh_store(spark: SparkSession, name: str) -> jobs.Store:
+    return jobs.Store(spark, scratch_dir(spark, name)).create_if_absent()
+
+
+def ingest_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landings into a new prices table (quarantining overflow rows) and read it back."""
+    store = _fresh_store(spark, "prices-store")
+    jobs.ingest_price_batch(store, _landings(spark, folder))
+    return store.prices.read()
+
+
+def ingest_news_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all responses into a new news table (quarantining rejects) and read it back."""
+    store = _fresh_store(spark, "news-store")
+    jobs.ingest_news_batch(store, _responses(spark, folder))
+    return store.news.read()
+
+
+def append_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh feature rows whose key is absent from the features stored before the store cut."""
+    before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
+    before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
+    stored = dataset.training_set(
+        dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n))
+    )
+    fresh = _training_set(spark, folder).select(*dataset.FEATURE_ROW_COLUMNS)
+    return fresh.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti").select(
+        *dataset.FEATURE_ROW_COLUMNS
+    )
+
+
+# --- the direction model -------------------------------------------------------------------
+
+# Saved model per (application, folder): fitted by the first query that needs
+# it, loaded from its saved folder by the others.
+_SAVED_MODELS: dict[tuple[str, str], tuple[str, model.FitSummary]] = {}
+
+
+def _direction_model(spark: SparkSession, folder: str):
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SAVED_MODELS:
+        training = _training_set(spark, folder).checkpoint(eager=True)
+        fitted, fit = model.fit_direction_model(training.where(F.col("split") == "train"))
+        _SAVED_MODELS[key] = (model.save_model(fitted, scratch_dir(spark, "direction-model")), fit)
+    path, fit = _SAVED_MODELS[key]
+    return model.load_model(path), fit
+
+
+def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    _, fit = _direction_model(spark, folder)
+    return model.fit_summary_frame(spark, fit)
+
+
+def predict_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    fitted, _ = _direction_model(spark, folder)
+    return model.predict_holdout(fitted, _training_set(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    fitted, _ = _direction_model(spark, folder)
+    return model.feature_importance(spark, fitted)
+
+
+def log_run(spark: SparkSession, folder: str) -> DataFrame:
+    fitted, fit = _direction_model(spark, folder)
+    store = _fresh_store(spark, "runs-store")
+    return jobs.log_run(store, fitted, fit, _training_set(spark, folder).checkpoint(eager=True))
+
+
+def predict_latest(spark: SparkSession, folder: str) -> DataFrame:
+    fitted, _ = _direction_model(spark, folder)
+    return serving.predict_latest(fitted, latest_features(spark, folder), AS_OF)
+
+
+def answer_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    latest = latest_features(spark, folder).checkpoint(eager=True)
+    fitted, _ = _direction_model(spark, folder)
+    answers = serving.predict_latest(fitted, latest, AS_OF)
+    return serving.answer_score_requests(landed(spark, folder, "score_requests"), latest, answers)
+
+
+def retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest everything into a new store, then run the weekly retraining job on it."""
+    store = _fresh_store(spark, "retrain-store")
+    jobs.ingest_price_batch(store, _landings(spark, folder))
+    jobs.ingest_news_batch(store, _responses(spark, folder))
+    return jobs.retrain(store)
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def _stream_checkpoint(store: jobs.Store, name: str) -> str:
+    return f"{store.root}/_streams/{name}"
+
+
+def stream_ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed bar files into a new store twice: the restart must add nothing."""
+    store = _fresh_store(spark, "stream-prices")
+    for _ in range(2):
+        streams.stream_prices(spark, folder, "bar_landings.parquet", store, _stream_checkpoint(store, "prices"))
+    return store.prices.read()
+
+
+def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
+    store = _fresh_store(spark, "stream-news")
+    for _ in range(2):
+        streams.stream_news(spark, folder, "news_responses.parquet", store, _stream_checkpoint(store, "news"))
+    return store.news.read()
+
+
+def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    store = _fresh_store(spark, "stream-sentiment")
+    for _ in range(2):
+        streams.stream_daily_sentiment(
+            spark, folder, "news_responses.parquet", store, _stream_checkpoint(store, "sentiment")
+        )
+    return streams.daily_sentiment_view(store)
+
+
+def stream_latest_bar(spark: SparkSession, folder: str) -> DataFrame:
+    store = _fresh_store(spark, "stream-latest")
+    for _ in range(2):
+        streams.stream_latest_bar(spark, folder, "bar_landings.parquet", store, _stream_checkpoint(store, "latest"))
+    return streams.latest_bar_view(store)
+
+
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream new bars, then new headlines, into a new store, then retrain on it."""
+    store = _fresh_store(spark, "weekly-store")
+    return jobs.weekly_refresh(store, (folder, "bar_landings.parquet"), (folder, "news_responses.parquet"))

@@ -625,3 +625,20 @@ BY_QUERY = {
     "append_features": APPEND_FEATURES_SQL,
     "stale_feature_rows": STALE_FEATURE_ROWS_SQL,
 }
+
+# Streams must end with the same stored tables as the batch ingest.
+STREAM_INGEST_PRICES_SQL = INGEST_PRICE_BARS_SQL
+STREAM_INGEST_NEWS_SQL = INGEST_NEWS_RESPONSES_SQL
+STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_SQL
+STREAM_LATEST_BAR_SQL = f"""{PRICE_CHAIN}
+SELECT ticker, date, close, volume FROM stored_prices
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1"""
+
+BY_QUERY.update(
+    {
+        "stream_ingest_prices": STREAM_INGEST_PRICES_SQL,
+        "stream_ingest_news": STREAM_INGEST_NEWS_SQL,
+        "stream_daily_sentiment": STREAM_DAILY_SENTIMENT_SQL,
+        "stream_latest_bar": STREAM_LATEST_BAR_SQL,
+    }
+)

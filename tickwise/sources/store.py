@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+# Streaming micro-batches write batch ids from here up; batch jobs stay below.
+STREAM_BATCH_BASE = 10**12
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,10 +65,15 @@ class StoredTable:
         stored = self.read(with_batch=True)
         if batch_id is not None:
             stored = stored.where(F.col(BATCH_COLUMN) != batch_id)
-        return self.conform(df).join(stored.select(*self.keys), list(self.keys), "left_anti")
+        stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in self.keys])
+        rows = self.conform(df)
+        # Null-safe: a quarantine key may hold a NULL part (a whole-response reject).
+        cond = [rows[k].eqNullSafe(stored[f"_stored_{k}"]) for k in self.keys]
+        return rows.join(stored, cond, "left_anti")
 
     def next_batch_id(self) -> int:
-        row = self.read(with_batch=True).agg(F.max(BATCH_COLUMN)).first()
+        """Next id for a batch job (streaming micro-batches use their own range)."""
+        row = self.read(with_batch=True).where(F.col(BATCH_COLUMN) < STREAM_BATCH_BASE).agg(F.max(BATCH_COLUMN)).first()
         return 0 if row[0] is None else int(row[0]) + 1
 
     def append_new(self, df: DataFrame, batch_id: int | None = None) -> int:
