@@ -117,10 +117,12 @@ def next_day_target(close: Column) -> Column:
 # ema_t = sum(q^(t-i) x_i) / sum(q^(t-i)) over non-NULL x_i, i <= t, q = (s-1)/(s+1).
 # Summing x_i q^-i directly overflows on long series, so each series is cut into
 # blocks of B rows.  Within a block the sums are running windows scaled by q^j
-# (j = position in block); the previous block's end value carries older history
-# with weight q^(j+1).  Blocks before that weigh at most q^B relative to the
-# current row and fall below double precision.  B is chosen so q^B < 1e-17 and
-# q^-B stays far from overflow.
+# (j = position in block); the previous block's end sums add the history just
+# before the block, with weight q^(j+1).  At a row with a value, that row
+# weighs 1, so the older blocks left out weigh below q^B / (1 - q) relative to
+# the denominator: under double precision for q^B < 1e-17.  A row without a
+# value keeps the ratio of the last row with one (both sums only age), so its
+# EMA is carried forward instead of computed from sums that may be tiny.
 
 EMA_PRECISION = 1e-17
 
@@ -166,10 +168,8 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
         num = F.col(nl) + F.coalesce(carry * prev_num, F.lit(0.0))
         den = F.col(dl) + F.coalesce(carry * prev_den, F.lit(0.0))
         raw = f"_{name}_raw"
-        out = out.withColumn(raw, F.when(den > 0, num / den))
-        # A whole block of missing values leaves both sums at zero; the ratio,
-        # and so the EMA, is then the last defined one.
-        out = out.withColumn(name, F.coalesce(F.col(raw), F.last(F.col(raw), ignorenulls=True).over(running())))
+        out = out.withColumn(raw, F.when(x.isNotNull() & (den > 0), num / den))
+        out = out.withColumn(name, F.last(F.col(raw), ignorenulls=True).over(running()))
         temp += [nl, dl, raw]
     return out.drop(*temp)
 
