@@ -155,22 +155,26 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
     j = F.col("_ema_j")
     end_of_block = j == float(block - 1)
     temp = ["_ema_pos", "_ema_blk", "_ema_j"]
+    # All spans share one sort by (ticker, block, date) for the in-block sums,
+    # then one sort by (ticker, date) for the carries.
     for name, span in spans.items():
         q = (span - 1) / (span + 1)
         qj = F.pow(F.lit(q), j)
-        num_local = qj * F.sum(xv * F.pow(F.lit(q), -j)).over(in_block)
-        den_local = qj * F.sum(present * F.pow(F.lit(q), -j)).over(in_block)
-        nl, dl = f"_{name}_nl", f"_{name}_dl"
-        out = out.withColumn(nl, num_local).withColumn(dl, den_local)
+        out = out.withColumn(f"_{name}_nl", qj * F.sum(xv * F.pow(F.lit(q), -j)).over(in_block))
+        out = out.withColumn(f"_{name}_dl", qj * F.sum(present * F.pow(F.lit(q), -j)).over(in_block))
+        temp += [f"_{name}_nl", f"_{name}_dl"]
+    for name, span in spans.items():
+        q = (span - 1) / (span + 1)
+        nl, dl = F.col(f"_{name}_nl"), F.col(f"_{name}_dl")
         carry = F.pow(F.lit(q), j + 1)
-        prev_num = F.last(F.when(end_of_block, F.col(nl)), ignorenulls=True).over(before)
-        prev_den = F.last(F.when(end_of_block, F.col(dl)), ignorenulls=True).over(before)
-        num = F.col(nl) + F.coalesce(carry * prev_num, F.lit(0.0))
-        den = F.col(dl) + F.coalesce(carry * prev_den, F.lit(0.0))
-        raw = f"_{name}_raw"
-        out = out.withColumn(raw, F.when(x.isNotNull() & (den > 0), num / den))
-        out = out.withColumn(name, F.last(F.col(raw), ignorenulls=True).over(running()))
-        temp += [nl, dl, raw]
+        prev_num = F.last(F.when(end_of_block, nl), ignorenulls=True).over(before)
+        prev_den = F.last(F.when(end_of_block, dl), ignorenulls=True).over(before)
+        num = nl + F.coalesce(carry * prev_num, F.lit(0.0))
+        den = dl + F.coalesce(carry * prev_den, F.lit(0.0))
+        out = out.withColumn(f"_{name}_raw", F.when(x.isNotNull() & (den > 0), num / den))
+        temp.append(f"_{name}_raw")
+    for name in spans:
+        out = out.withColumn(name, F.last(F.col(f"_{name}_raw"), ignorenulls=True).over(running()))
     return out.drop(*temp)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import instant
 from tickwise.operators.prices import earliest
+from tickwise.sources.tables import spread
 
 RESPONSE_SCHEMA = "status string, articles array<string>"
 # Every field as text: a type mismatch in one field must not blank the others.
@@ -33,7 +34,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     and NULL for a usable response.
     """
     parsed = F.from_json("payload", RESPONSE_SCHEMA)
-    out = responses.select(
+    out = spread(responses.select("response_id", "run_id", "ticker", "fetched_at", "payload")).select(
         "response_id", "run_id", "ticker", "fetched_at", parsed.alias("_p"), "payload"
     )
     status = F.col("_p.status")
@@ -65,22 +66,40 @@ def explode_articles(parsed: DataFrame) -> DataFrame:
     exploded = usable.select(
         "response_id", "run_id", "ticker", "fetched_at", F.posexplode("articles").alias("position", "_article")
     )
-    keys = F.json_object_keys("_article")
     f = F.from_json("_article", ARTICLE_SCHEMA)
-    return exploded.select(
+    fields = exploded.select(
         "response_id",
         "run_id",
         F.col("position").cast("int").alias("position"),
         "ticker",
         "fetched_at",
+        "_article",
         f["title"].alias("title"),
-        F.get_json_object(f["source"], "$.name").alias("source_name"),
+        f["source"].alias("_source"),
         f["url"].alias("url"),
         f["publishedAt"].alias("published_text"),
-        _has(keys, "title").alias("has_title"),
-        _has(keys, "source").alias("has_source"),
-        _has(keys, "url").alias("has_url"),
-        _has(keys, "publishedAt").alias("has_published"),
+    )
+    # A non-NULL value proves its key; only a NULL field needs the key list,
+    # which is then parsed for that (rare) article alone.
+    keys = F.json_object_keys("_article")
+
+    def present(value: str, key: str) -> Column:
+        return F.when(F.col(value).isNotNull(), F.lit(True)).otherwise(_has(keys, key))
+
+    return fields.select(
+        "response_id",
+        "run_id",
+        "position",
+        "ticker",
+        "fetched_at",
+        "title",
+        F.get_json_object("_source", "$.name").alias("source_name"),
+        "url",
+        "published_text",
+        present("title", "title").alias("has_title"),
+        present("_source", "source").alias("has_source"),
+        present("url", "url").alias("has_url"),
+        present("published_text", "publishedAt").alias("has_published"),
     )
 
 

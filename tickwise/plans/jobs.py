@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwise import FEATURES
 from tickwise.operators import dataset, model, news, prices
+from tickwise.session import materialize
 from tickwise.sources.store import StoredTable
 from tickwise.sources.tables import FEATURE_ROWS, NEWS, NEWS_REJECTS, PRICE_REJECTS, PRICES, RUNS
 
@@ -68,9 +69,8 @@ def ingest_price_batch(store: Store, landings: DataFrame, batch_id: int | None =
 
     Returns the number of bars appended.  Replaying the same landings adds nothing.
     """
-    store.create_if_absent()
     if batch_id is None:
-        batch_id = store.prices.next_batch_id()
+        batch_id = store.prices.create_if_absent().next_batch_id()
     rejects = (
         prices.type_landings(landings)
         .where(F.col("reject_reason").isNotNull())
@@ -83,17 +83,16 @@ def ingest_price_batch(store: Store, landings: DataFrame, batch_id: int | None =
 
 def ingest_news_batch(store: Store, responses: DataFrame, batch_id: int | None = None) -> int:
     """Quarantine rejected responses and articles and append every new (ticker, title)."""
-    store.create_if_absent()
     if batch_id is None:
-        batch_id = store.news.next_batch_id()
+        batch_id = store.news.create_if_absent().next_batch_id()
     store.news_rejects.append_new(news.reject_bad_articles(responses), batch_id)
     return store.news.append_new(news.first_arrivals(responses), batch_id)
 
 
 def build_training_set(store: Store) -> DataFrame:
     """Fresh training set from the stored prices and news, checkpointed to cut lineage."""
-    fresh = dataset.training_set(dataset.feature_rows(store.prices.read(), store.news.read()))
-    return fresh.checkpoint(eager=True)
+    clean = materialize(dataset.complete_rows(dataset.feature_rows(store.prices.read(), store.news.read())))
+    return materialize(dataset.chrono_split(clean))
 
 
 def append_features(store: Store, training: DataFrame) -> int:
@@ -186,11 +185,10 @@ def weekly_refresh(
     from tickwise.streaming.ingest import stream_news, stream_prices
 
     spark = store.spark
-    store.create_if_absent()
-    bars_before = store.prices.read().count()
+    bars_before = store.prices.create_if_absent().read().count()
     stream_prices(spark, *bar_source, store, f"{store.root}/_streams/prices")
     new_bars = store.prices.read().count() - bars_before
-    news_before = store.news.read().count()
+    news_before = store.news.create_if_absent().read().count()
     stream_news(spark, *news_source, store, f"{store.root}/_streams/news")
     new_headlines = store.news.read().count() - news_before
     record = retrain(store, n_estimators)

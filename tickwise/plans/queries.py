@@ -18,7 +18,7 @@ from tickwise.operators.indicators import technical_features as _technical_featu
 from tickwise.operators.indicators import with_changes
 from tickwise.operators.prices import as_doubles
 from tickwise.plans import jobs
-from tickwise.session import scratch_dir
+from tickwise.session import materialize, scratch_dir
 from tickwise.sources.tables import landed
 from tickwise.streaming import ingest as streams
 
@@ -54,8 +54,17 @@ def _feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.feature_rows(stored_prices(spark, folder), stored_news(spark, folder))
 
 
+def _split_once(features: DataFrame) -> DataFrame:
+    """Training set from feature rows, computing the windows once.
+
+    The cutoff and the split both read the clean rows, so those are
+    materialised in the shared checkpoint folder first.
+    """
+    return dataset.chrono_split(materialize(dataset.complete_rows(features)))
+
+
 def _training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset.training_set(_feature_rows(spark, folder))
+    return _split_once(_feature_rows(spark, folder))
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,9 +321,7 @@ def drift_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stale_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
     before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
-    stored = dataset.training_set(
-        dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n))
-    )
+    stored = _split_once(dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n)))
     return dataset.stale_feature_rows(stored, _training_set(spark, folder))
 
 
@@ -356,7 +363,8 @@ def _stand_in_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fresh_store(spark: SparkSession, name: str) -> jobs.Store:
-    return jobs.Store(spark, scratch_dir(spark, name)).create_if_absent()
+    """A new, empty store; its tables are created by the first write to each."""
+    return jobs.Store(spark, scratch_dir(spark, name))
 
 
 def ingest_price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,9 +385,7 @@ def append_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh feature rows whose key is absent from the features stored before the store cut."""
     before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
     before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
-    stored = dataset.training_set(
-        dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n))
-    )
+    stored = _split_once(dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n)))
     fresh = _training_set(spark, folder).select(*dataset.FEATURE_ROW_COLUMNS)
     return fresh.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti").select(
         *dataset.FEATURE_ROW_COLUMNS
@@ -396,7 +402,7 @@ _SAVED_MODELS: dict[tuple[str, str], tuple[str, model.FitSummary]] = {}
 def _direction_model(spark: SparkSession, folder: str):
     key = (spark.sparkContext.applicationId, folder)
     if key not in _SAVED_MODELS:
-        training = _training_set(spark, folder).checkpoint(eager=True)
+        training = _training_set(spark, folder)
         fitted, fit = model.fit_direction_model(training.where(F.col("split") == "train"))
         _SAVED_MODELS[key] = (model.save_model(fitted, scratch_dir(spark, "direction-model")), fit)
     path, fit = _SAVED_MODELS[key]
@@ -421,7 +427,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def log_run(spark: SparkSession, folder: str) -> DataFrame:
     fitted, fit = _direction_model(spark, folder)
     store = _fresh_store(spark, "runs-store")
-    return jobs.log_run(store, fitted, fit, _training_set(spark, folder).checkpoint(eager=True))
+    return jobs.log_run(store, fitted, fit, _training_set(spark, folder))
 
 
 def predict_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +436,7 @@ def predict_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    latest = latest_features(spark, folder).checkpoint(eager=True)
+    latest = materialize(latest_features(spark, folder))
     fitted, _ = _direction_model(spark, folder)
     answers = serving.predict_latest(fitted, latest, AS_OF)
     return serving.answer_score_requests(landed(spark, folder, "score_requests"), latest, answers)

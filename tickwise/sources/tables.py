@@ -166,3 +166,17 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
         "score_requests": SCORE_REQUESTS,
     }
     return read_table(spark, f"{folder.rstrip('/')}/{name}.parquet", schemas[name])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its input has fewer splits than cores.
+
+    Landed files may arrive as a few large files with one row group each, which
+    Parquet cannot split; parsing them would then run in a few tasks.  On a
+    cluster reading many files the scan already has more splits than cores and
+    this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

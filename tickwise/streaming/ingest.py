@@ -67,7 +67,8 @@ def stream_prices(
     max_files: int | None = None,
 ) -> None:
     """Append every new (ticker, date) of the landed bar files to the store, then stop."""
-    store.create_if_absent()
+    store.prices.create_if_absent()
+    store.price_rejects.create_if_absent()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         ingest_price_batch(store, batch, STREAM_BATCH_BASE + epoch)
@@ -84,7 +85,8 @@ def stream_news(
     max_files: int | None = None,
 ) -> None:
     """Append every new (ticker, title) of the landed response files, quarantining rejects."""
-    store.create_if_absent()
+    store.news.create_if_absent()
+    store.news_rejects.create_if_absent()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         ingest_news_batch(store, batch, STREAM_BATCH_BASE + epoch)
@@ -109,7 +111,8 @@ def stream_daily_sentiment(
     Only headlines stored by a micro-batch (first arrivals) contribute, so a
     headline repeated later never counts twice.
     """
-    store.create_if_absent()
+    store.news.create_if_absent()
+    store.news_rejects.create_if_absent()
     deltas = _deltas(store).create_if_absent()
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -159,7 +162,8 @@ def stream_latest_bar(
     Each micro-batch merges the bars it stored into the previous snapshot
     (one row per ticker), so late or corrected bars change nothing.
     """
-    store.create_if_absent()
+    store.prices.create_if_absent()
+    store.price_rejects.create_if_absent()
     latest = _latest(store).create_if_absent()
 
     def handle(batch: DataFrame, epoch: int) -> None:
