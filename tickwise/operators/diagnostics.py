@@ -84,3 +84,77 @@ def approx_return_quantiles(bars: DataFrame, universe: DataFrame, accuracy: int
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p95"),
     )
+
+
+REFERENCE_MONDAY = "1970-01-05"
+
+
+def _weekdays_through(d) -> F.Column:
+    """Weekdays from the reference Monday through d (a running count, also before it)."""
+    m = F.datediff(d, F.lit(REFERENCE_MONDAY).cast("date"))
+    return F.lit(5) * F.floor(m / 7) + F.least(F.pmod(m, F.lit(7)) + 1, F.lit(5))
+
+
+def missing_bar_days(universe: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per ticker with stored bars: expected trading days without a bar, and the longest hole.
+
+    Expected days lie between the first and last stored bar: every day for
+    assets that trade on weekends, Monday to Friday otherwise (exchange
+    holidays are not known, so they count as missing for stocks).  The gap is
+    the largest number of calendar days between two consecutive stored bars,
+    minus one.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("ticker").orderBy("date")
+    gaps = bars.select("ticker", "date").withColumn(
+        "_gap", F.datediff("date", F.lag("date").over(w)) - 1
+    )
+    weekday = F.dayofweek("date").between(2, 6)
+    per_ticker = gaps.join(universe.select("ticker", "trades_weekends"), "ticker").groupBy(
+        "ticker", "trades_weekends"
+    ).agg(
+        F.count("*").alias("n_bars"),
+        F.count_if(F.col("trades_weekends") | weekday).alias("_on_expected"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_days"),
+    )
+    expected = F.when(
+        F.col("trades_weekends"), F.datediff("last_date", "first_date") + 1
+    ).otherwise(_weekdays_through(F.col("last_date")) - _weekdays_through(F.date_sub("first_date", 1)))
+    return per_ticker.select(
+        "ticker",
+        "first_date",
+        "last_date",
+        "n_bars",
+        expected.cast("long").alias("expected_days"),
+        (expected - F.col("_on_expected")).cast("long").alias("n_missing"),
+        F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+    )
+
+
+def feature_target_correlation(train_set: DataFrame) -> DataFrame:
+    """Pearson correlation of each feature with the next-day label over finite train rows."""
+    from tickwise import FEATURES
+
+    train = train_set.where(F.col("split") == "train")
+    long = train.select(
+        F.col("target").cast("double").alias("target"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])).alias(
+            "_kv"
+        ),
+    ).select("_kv.feature", "_kv.value", "target")
+    finite = long.where(is_finite(F.col("value")))
+    return finite.groupBy("feature").agg(
+        F.count("*").alias("n"), F.corr("value", "target").alias("correlation")
+    )
+
+
+def ticker_holdout_accuracy(scored: DataFrame) -> DataFrame:
+    """Per ticker: test rows, share of up days, and accuracy of the predictions."""
+    return scored.groupBy("ticker").agg(
+        F.count("*").alias("n"),
+        F.avg(F.col("target").cast("double")).alias("share_up"),
+        F.avg((F.col("target") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )

@@ -352,6 +352,19 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix(_stand_in_holdout(spark, folder))
 
 
+def missing_bar_days(spark: SparkSession, folder: str) -> DataFrame:
+    uni = universe.asset_universe(_tickers(spark, folder))
+    return diagnostics.missing_bar_days(uni, stored_prices(spark, folder))
+
+
+def feature_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.feature_target_correlation(_training_set(spark, folder))
+
+
+def ticker_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.ticker_holdout_accuracy(_stand_in_holdout(spark, folder))
+
+
 def _stand_in_holdout(spark: SparkSession, folder: str) -> DataFrame:
     from tickwise.functions.decision import predicted_class, stand_in_p_up
 

@@ -642,3 +642,44 @@ BY_QUERY.update(
         "stream_latest_bar": STREAM_LATEST_BAR_SQL,
     }
 )
+
+
+_WEEKDAYS_THROUGH = (
+    "(5 * floor(date_diff('day', DATE '1970-01-05', {d}) / 7) "
+    "+ least(((date_diff('day', DATE '1970-01-05', {d}) % 7) + 7) % 7 + 1, 5))"
+)
+
+MISSING_BAR_DAYS_SQL = f"""{PRICE_CHAIN},
+g AS (SELECT p.ticker, p.date, t.asset_class = 'crypto' AS weekends,
+             date_diff('day', lag(p.date) OVER (PARTITION BY p.ticker ORDER BY p.date), p.date) - 1 AS gap
+      FROM stored_prices p JOIN tickers t ON t.ticker = p.ticker),
+a AS (SELECT ticker, any_value(weekends) AS weekends, count(*) AS n_bars,
+             count(*) FILTER (WHERE weekends OR isodow(date) <= 5) AS on_expected,
+             min(date) AS first_date, max(date) AS last_date, coalesce(max(gap), 0) AS longest_gap_days
+      FROM g GROUP BY ticker),
+e AS (SELECT *, CASE WHEN weekends THEN date_diff('day', first_date, last_date) + 1
+                     ELSE {_WEEKDAYS_THROUGH.format(d='last_date')} - {_WEEKDAYS_THROUGH.format(d='first_date - 1')} END AS expected_days
+      FROM a)
+SELECT ticker, first_date, last_date, n_bars, CAST(expected_days AS BIGINT) AS expected_days,
+       CAST(expected_days - on_expected AS BIGINT) AS n_missing, CAST(longest_gap_days AS INTEGER) AS longest_gap_days
+FROM e"""
+
+FEATURE_TARGET_CORRELATION_SQL = f"""{FULL_CHAIN},
+l AS (UNPIVOT (SELECT {FEATURE_COLUMNS}, CAST(target AS DOUBLE) AS target FROM training WHERE split = 'train')
+      ON {FEATURE_COLUMNS} INTO NAME feature VALUE value)
+SELECT feature, count(*) AS n, corr(value, target) AS correlation FROM l WHERE isfinite(value) GROUP BY feature"""
+
+TICKER_HOLDOUT_ACCURACY_SQL = f"""{FULL_CHAIN},
+h AS (SELECT ticker, target, CASE WHEN 1 - stochastic / 100 > 0.5 THEN 1 ELSE 0 END AS prediction
+      FROM training WHERE split = 'test')
+SELECT ticker, count(*) AS n, avg(CAST(target AS DOUBLE)) AS share_up,
+       avg(CASE WHEN target = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM h GROUP BY ticker"""
+
+BY_QUERY.update(
+    {
+        "missing_bar_days": MISSING_BAR_DAYS_SQL,
+        "feature_target_correlation": FEATURE_TARGET_CORRELATION_SQL,
+        "ticker_holdout_accuracy": TICKER_HOLDOUT_ACCURACY_SQL,
+    }
+)
