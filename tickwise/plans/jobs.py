@@ -170,6 +170,25 @@ def latest_model_path(store: Store) -> str:
     return row["model_path"]
 
 
+def ingest_landed(store: Store, bar_source: tuple[str, str], news_source: tuple[str, str]) -> tuple[int, int]:
+    """Stream what has landed since the last run: bars first, then headlines.
+
+    Returns the numbers of bars and headlines appended.  Each source is a
+    (landing folder, file-name pattern) pair; progress lives in checkpoints
+    under the store.
+    """
+    from tickwise.streaming.ingest import stream_news, stream_prices
+
+    spark = store.spark
+    bars_before = store.prices.create_if_absent().read().count()
+    stream_prices(spark, *bar_source, store, f"{store.root}/_streams/prices")
+    new_bars = store.prices.read().count() - bars_before
+    news_before = store.news.create_if_absent().read().count()
+    stream_news(spark, *news_source, store, f"{store.root}/_streams/news")
+    new_headlines = store.news.read().count() - news_before
+    return new_bars, new_headlines
+
+
 def weekly_refresh(
     store: Store,
     bar_source: tuple[str, str],
@@ -182,15 +201,7 @@ def weekly_refresh(
     processes files landed since the previous one; with nothing new it appends
     nothing (and the retrain refits on unchanged data).
     """
-    from tickwise.streaming.ingest import stream_news, stream_prices
-
-    spark = store.spark
-    bars_before = store.prices.create_if_absent().read().count()
-    stream_prices(spark, *bar_source, store, f"{store.root}/_streams/prices")
-    new_bars = store.prices.read().count() - bars_before
-    news_before = store.news.create_if_absent().read().count()
-    stream_news(spark, *news_source, store, f"{store.root}/_streams/news")
-    new_headlines = store.news.read().count() - news_before
+    new_bars, new_headlines = ingest_landed(store, bar_source, news_source)
     record = retrain(store, n_estimators)
     return record.select(
         "run_id",

@@ -365,6 +365,44 @@ def ticker_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.ticker_holdout_accuracy(_stand_in_holdout(spark, folder))
 
 
+def scan_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored bars with prices and volume as DOUBLE (NaN already NULL)."""
+    return _series(spark, folder)
+
+
+def scan_news(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored headlines."""
+    return stored_news(spark, folder).select("ticker", "published", "title", "source", "url")
+
+
+def scan_drift_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The date and the nine drift features of every stored feature row."""
+    from tickwise import DRIFT_FEATURES
+
+    return _stored_features(spark, folder).select("date", *DRIFT_FEATURES)
+
+
+def ma_7(spark: SparkSession, folder: str) -> DataFrame:
+    return technical_features(spark, folder).select("ticker", "date", "close", "ma_7")
+
+
+def ma_21(spark: SparkSession, folder: str) -> DataFrame:
+    return technical_features(spark, folder).select("ticker", "date", "close", "ma_21")
+
+
+def ma_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return technical_features(spark, folder).select("ticker", "date", "ma_7", "ma_21", "ma_ratio")
+
+
+def ordered_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest stored bars of the whole table."""
+    return prices.ordered_slice(stored_prices(spark, folder), 10)
+
+
+def signed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment.score_headlines(stored_news(spark, folder)).select("ticker", "title", "label", "signed_score")
+
+
 def _stand_in_holdout(spark: SparkSession, folder: str) -> DataFrame:
     from tickwise.functions.decision import predicted_class, stand_in_p_up
 
@@ -501,6 +539,16 @@ def stream_latest_bar(spark: SparkSession, folder: str) -> DataFrame:
     return streams.latest_bar_view(store)
 
 
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream bars, then headlines, into a new store twice; report what each run appended."""
+    store = _fresh_store(spark, "incremental-store")
+    rows = []
+    for run in (1, 2):
+        counts = jobs.ingest_landed(store, (folder, "bar_landings.parquet"), (folder, "news_responses.parquet"))
+        rows.append((run, counts[0], counts[1]))
+    return spark.createDataFrame(rows, "run int, new_bars bigint, new_headlines bigint")
+
+
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream new bars, then new headlines, into a new store, then retrain on it."""
     store = _fresh_store(spark, "weekly-store")

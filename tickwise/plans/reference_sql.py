@@ -683,3 +683,43 @@ BY_QUERY.update(
         "ticker_holdout_accuracy": TICKER_HOLDOUT_ACCURACY_SQL,
     }
 )
+
+
+SCAN_PRICES_SQL = f"""{PRICE_CHAIN}
+SELECT ticker, date, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+       CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume
+FROM stored_prices"""
+
+SCAN_NEWS_SQL = f"{NEWS_CHAIN} SELECT ticker, published, title, source, url FROM stored_news"
+
+SCAN_DRIFT_FEATURES_SQL = f"""{FULL_CHAIN}
+SELECT date, daily_return, ma_7, ma_21, ma_ratio, rsi, volatility_7, volume_change, macd, stochastic FROM training"""
+
+MA_7_SQL = f"{_PRICE_FEATURES} SELECT ticker, date, close, ma_7 FROM features"
+MA_21_SQL = f"{_PRICE_FEATURES} SELECT ticker, date, close, ma_21 FROM features"
+MA_RATIO_SQL = f"{_PRICE_FEATURES} SELECT ticker, date, ma_7, ma_21, ma_ratio FROM features"
+
+ORDERED_SLICE_SQL = f"""{PRICE_CHAIN}
+SELECT ticker, date, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+       CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume
+FROM stored_prices ORDER BY date DESC, ticker LIMIT 10"""
+
+SIGNED_SENTIMENT_SQL = f"{NEWS_CHAIN},{scored_cte()} SELECT ticker, title, label, signed_score FROM scored"
+
+INCREMENTAL_INGEST_SQL = f"""WITH {TYPED_LANDINGS_CTE},{stored_prices_cte()},{ARTICLES_CTE},{stored_news_cte()}
+SELECT 1 AS run, (SELECT count(*) FROM stored_prices) AS new_bars, (SELECT count(*) FROM stored_news) AS new_headlines
+UNION ALL SELECT 2, 0, 0"""
+
+BY_QUERY.update(
+    {
+        "scan_prices": SCAN_PRICES_SQL,
+        "scan_news": SCAN_NEWS_SQL,
+        "scan_drift_features": SCAN_DRIFT_FEATURES_SQL,
+        "ma_7": MA_7_SQL,
+        "ma_21": MA_21_SQL,
+        "ma_ratio": MA_RATIO_SQL,
+        "ordered_slice": ORDERED_SLICE_SQL,
+        "signed_sentiment": SIGNED_SENTIMENT_SQL,
+        "incremental_ingest": INCREMENTAL_INGEST_SQL,
+    }
+)
