@@ -56,15 +56,21 @@ def _has(keys: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(keys, name), F.lit(False))
 
 
-def explode_articles(parsed: DataFrame) -> DataFrame:
+def explode_articles(parsed: DataFrame, with_unusable: bool = False) -> DataFrame:
     """One row per article of every usable response, with its 0-based position and fields.
 
-    Fields are exactly as in the JSON; ``*_key`` flags tell an absent key from
-    a NULL value.
+    Fields are exactly as in the JSON; ``has_*`` flags tell an absent key from
+    a NULL value.  With ``with_unusable``, every unusable response also
+    yields one row (position NULL) carrying its ``response_reason``, so that
+    response-level and article-level results come from one parse.  A usable
+    response with an empty article list yields one row with NULL position and
+    reason, so every response is represented.
     """
-    usable = parsed.where(F.col("response_reason").isNull())
-    exploded = usable.select(
-        "response_id", "run_id", "ticker", "fetched_at", F.posexplode("articles").alias("position", "_article")
+    source = parsed if with_unusable else parsed.where(F.col("response_reason").isNull())
+    articles = F.when(F.col("response_reason").isNull(), F.col("articles"))
+    explode = F.posexplode_outer(articles) if with_unusable else F.posexplode(articles)
+    exploded = source.select(
+        "response_id", "run_id", "ticker", "fetched_at", "response_reason", explode.alias("position", "_article")
     )
     f = F.from_json("_article", ARTICLE_SCHEMA)
     fields = exploded.select(
@@ -73,6 +79,7 @@ def explode_articles(parsed: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         "ticker",
         "fetched_at",
+        "response_reason",
         "_article",
         f["title"].alias("title"),
         f["source"].alias("_source"),
@@ -92,6 +99,7 @@ def explode_articles(parsed: DataFrame) -> DataFrame:
         "position",
         "ticker",
         "fetched_at",
+        "response_reason",
         "title",
         F.get_json_object("_source", "$.name").alias("source_name"),
         "url",
@@ -112,7 +120,9 @@ def with_article_verdict(articles: DataFrame) -> DataFrame:
     """Add ``published`` and ``reason`` (the first failed check, NULL when accepted)."""
     published = published_instant(F.col("published_text"))
     reason = (
-        F.when(~F.col("has_title"), "missing_title")
+        F.when(F.col("response_reason").isNotNull(), F.col("response_reason"))
+        .when(F.col("position").isNull(), F.lit(None))
+        .when(~F.col("has_title"), "missing_title")
         .when(F.col("title").isNull(), "null_title")
         .when(~F.col("has_source"), "missing_source")
         .when(~F.col("has_url"), "missing_url")
@@ -133,43 +143,72 @@ def flatten_news_articles(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_articles(responses: DataFrame) -> DataFrame:
-    """Every accepted article of every landed row (copies of a response included)."""
-    checked = with_article_verdict(explode_articles(parse_responses(responses)))
-    return checked.where(F.col("reason").isNull()).select(
+def article_rows(responses: DataFrame) -> DataFrame:
+    """One row per article and per unusable response, with its verdict, from one parse.
+
+    ``reason`` is the response-level reason (position NULL) or the first
+    failed article check; NULL marks an accepted article.
+    """
+    return with_article_verdict(explode_articles(parse_responses(responses), with_unusable=True)).select(
         "response_id",
         "run_id",
         "position",
         "ticker",
         "fetched_at",
-        "published",
         "title",
-        F.col("source_name").alias("source"),
+        "source_name",
         "url",
+        "published",
+        "reason",
+    )
+
+
+def rejects_of(rows: DataFrame) -> DataFrame:
+    """Rejected responses and articles among :func:`article_rows`, once per (response_id, position)."""
+    return (
+        rows.where(F.col("reason").isNotNull())
+        .select("response_id", "ticker", "position", "reason")
+        .dropDuplicates(["response_id", "position"])
     )
 
 
 def reject_bad_articles(responses: DataFrame) -> DataFrame:
     """Every response or article that cannot be stored, with the reason."""
-    parsed = parse_responses(responses)
-    whole = parsed.where(F.col("response_reason").isNotNull()).select(
-        "response_id", "ticker", F.lit(None).cast("int").alias("position"), F.col("response_reason").alias("reason")
-    )
-    articles = (
-        with_article_verdict(explode_articles(parsed))
-        .where(F.col("reason").isNotNull())
-        .select("response_id", "ticker", "position", "reason")
+    return rejects_of(article_rows(responses))
+
+
+def accepted_of(rows: DataFrame) -> DataFrame:
+    """Accepted articles among :func:`article_rows` (copies of a response included)."""
+    return rows.where(F.col("position").isNotNull() & F.col("reason").isNull()).select(
+        "response_id",
+        "run_id",
+        "position",
+        "ticker",
+        "fetched_at",
+        "published",
+        "title",
+        F.col("source_name").alias("source"),
+        "url",
     )
-    return whole.unionByName(articles).dropDuplicates(["response_id", "position"])
 
 
-def first_arrivals(responses: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """The stored headlines: earliest accepted arrival of every (ticker, title)."""
-    kept = earliest(accepted_articles(responses), NEWS_KEY, ARRIVAL_ORDER)
+def accepted_articles(responses: DataFrame) -> DataFrame:
+    """Every accepted article of every landed row (copies of a response included)."""
+    return accepted_of(article_rows(responses))
+
+
+def first_arrivals_of(rows: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The stored headlines from :func:`article_rows`: earliest accepted arrival per (ticker, title)."""
+    kept = earliest(accepted_of(rows), NEWS_KEY, ARRIVAL_ORDER)
     cols = list(STORED_COLUMNS) + (["run_id", "fetched_at"] if keep_arrival else [])
     return kept.select(*cols)
 
 
+def first_arrivals(responses: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The stored headlines: earliest accepted arrival of every (ticker, title)."""
+    return first_arrivals_of(article_rows(responses), keep_arrival)
+
+
 def headlines_to_append(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Headlines of an incoming batch with a (ticker, title) not stored yet."""
     fresh = first_arrivals(incoming)
@@ -182,11 +221,18 @@ def split_responses(responses: DataFrame, at: str) -> tuple[DataFrame, DataFrame
 
 
 def news_landing_summary(responses: DataFrame) -> DataFrame:
-    """Per collection run: responses, failures, articles, rejects and newly stored headlines."""
-    parsed = parse_responses(responses)
+    """Per collection run: responses, failures, articles, rejects and newly stored headlines.
+
+    The payloads are parsed once into narrow article rows, which are
+    materialised; the per-run counts and the first-arrival rule both read them.
+    """
+    from tickwise.session import materialize
+
+    rows = materialize(article_rows(responses))
     per_response = (
-        parsed.select("run_id", "response_id", "response_reason")
-        .dropDuplicates(["response_id"])
+        rows.select("run_id", "response_id", F.when(F.col("position").isNull(), F.col("reason")).alias("r"))
+        .groupBy("run_id", "response_id")
+        .agg(F.max("r").alias("response_reason"))
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_responses"),
@@ -194,14 +240,14 @@ def news_landing_summary(responses: DataFrame) -> DataFrame:
             F.count_if(F.col("response_reason") == "error_response").alias("n_error"),
         )
     )
+    articles = rows.where(F.col("position").isNotNull())
     per_article = (
-        with_article_verdict(explode_articles(parsed))
-        .select("run_id", "response_id", "position", "reason")
+        articles.select("run_id", "response_id", "position", "reason")
         .dropDuplicates(["response_id", "position"])
         .groupBy("run_id")
         .agg(F.count("*").alias("n_articles"), F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
     )
-    stored = first_arrivals(responses, keep_arrival=True).groupBy("run_id").agg(F.count("*").alias("n_stored"))
+    stored = first_arrivals_of(rows, keep_arrival=True).groupBy("run_id").agg(F.count("*").alias("n_stored"))
     out = per_response.join(per_article, "run_id", "left").join(stored, "run_id", "left")
     zero = F.lit(0).cast("long")
     n_articles = F.coalesce("n_articles", zero)

@@ -82,11 +82,16 @@ def ingest_price_batch(store: Store, landings: DataFrame, batch_id: int | None =
 
 
 def ingest_news_batch(store: Store, responses: DataFrame, batch_id: int | None = None) -> int:
-    """Quarantine rejected responses and articles and append every new (ticker, title)."""
+    """Quarantine rejected responses and articles and append every new (ticker, title).
+
+    Payloads are parsed once; the narrow article rows are materialised and
+    feed both the quarantine and the first-arrival rule.
+    """
     if batch_id is None:
         batch_id = store.news.create_if_absent().next_batch_id()
-    store.news_rejects.append_new(news.reject_bad_articles(responses), batch_id)
-    return store.news.append_new(news.first_arrivals(responses), batch_id)
+    rows = materialize(news.article_rows(responses))
+    store.news_rejects.append_new(news.rejects_of(rows), batch_id)
+    return store.news.append_new(news.first_arrivals_of(rows), batch_id)
 
 
 def build_training_set(store: Store) -> DataFrame:
