@@ -186,8 +186,8 @@ def recent_bars(bars: DataFrame, n: int = 5) -> DataFrame:
 def ordered_slice(bars: DataFrame, n: int = 10, newest: bool = True) -> DataFrame:
     """The n newest (or oldest) stored bars of the whole table, ties broken by ticker.
 
-    A global top-n: each partition keeps its own n best rows before the single
-    merge, so the driver never sees more than n rows per partition.
+    A global top-n: each partition keeps its own n best rows, and one task
+    merges those candidates, so no partition is sorted or moved whole.
     """
     order = [F.col("date").desc() if newest else F.col("date").asc(), F.col("ticker").asc()]
     return as_doubles(bars).orderBy(*order).limit(n)
