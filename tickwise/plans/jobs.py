@@ -78,7 +78,11 @@ def ingest_price_batch(store: Store, landings: DataFrame, batch_id: int | None =
         .dropDuplicates(["landing_id"])
     )
     store.price_rejects.append_new(rejects, batch_id)
-    return store.prices.append_new(prices.first_valid_arrivals(landings), batch_id)
+    # A batch's bars can only collide with stored bars of its own date range.
+    low, high = landings.agg(F.min("date"), F.max("date")).first()
+    if low is None:
+        return 0
+    return store.prices.append_new(prices.first_valid_arrivals(landings), batch_id, within=("date", low, high))
 
 
 def ingest_news_batch(store: Store, responses: DataFrame, batch_id: int | None = None) -> int:

@@ -60,11 +60,19 @@ class StoredTable:
             out = out.where(cond)
         return out
 
-    def new_rows(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Rows of df whose key is not stored yet (by batches other than batch_id)."""
+    def new_rows(self, df: DataFrame, batch_id: int | None = None, within: tuple | None = None) -> DataFrame:
+        """Rows of df whose key is not stored yet (by batches other than batch_id).
+
+        ``within = (column, low, high)`` states that every key of df has its
+        ``column`` in [low, high]; the stored side is then read for that range
+        only, which Parquet statistics turn into skipped row groups.
+        """
         stored = self.read(with_batch=True)
         if batch_id is not None:
             stored = stored.where(F.col(BATCH_COLUMN) != batch_id)
+        if within is not None:
+            col, low, high = within
+            stored = stored.where(F.col(col).between(F.lit(low), F.lit(high)))
         stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in self.keys])
         rows = self.conform(df)
         # Null-safe: a quarantine key may hold a NULL part (a whole-response reject).
@@ -76,12 +84,12 @@ class StoredTable:
         row = self.read(with_batch=True).where(F.col(BATCH_COLUMN) < STREAM_BATCH_BASE).agg(F.max(BATCH_COLUMN)).first()
         return 0 if row[0] is None else int(row[0]) + 1
 
-    def append_new(self, df: DataFrame, batch_id: int | None = None) -> int:
+    def append_new(self, df: DataFrame, batch_id: int | None = None, within: tuple | None = None) -> int:
         """Append rows with new keys as batch ``batch_id``; returns how many were written."""
         self.create_if_absent()
         if batch_id is None:
             batch_id = self.next_batch_id()
-        rows = self.new_rows(df, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        rows = self.new_rows(df, batch_id, within).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         return self.write_batch(rows, batch_id)
 
     def append_all(self, df: DataFrame, batch_id: int | None = None) -> int:
