@@ -57,14 +57,10 @@ def change(carried_x: Column) -> Column:
 
 def with_changes(df: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Add ``{output: input}`` percent changes, carrying missing inputs forward first."""
-    temp = []
-    for out_name, in_name in spec.items():
-        tmp = f"_carried_{in_name}"
-        df = df.withColumn(tmp, carried(F.col(in_name)))
-        temp.append(tmp)
-    for out_name, in_name in spec.items():
-        df = df.withColumn(out_name, change(F.col(f"_carried_{in_name}")))
-    return df.drop(*temp)
+    carried_cols = {f"_carried_{i}": carried(F.col(i)) for i in spec.values()}
+    df = df.withColumns(carried_cols)
+    df = df.withColumns({o: change(F.col(f"_carried_{i}")) for o, i in spec.items()})
+    return df.drop(*carried_cols)
 
 
 def moving_average(close: Column, n: int) -> Column:
@@ -142,8 +138,8 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
     block = ema_block_rows(tuple(spans.values()))
     pos = F.row_number().over(series()) - 1
     out = df.withColumn("_ema_pos", pos)
-    out = out.withColumn("_ema_blk", F.floor(F.col("_ema_pos") / block)).withColumn(
-        "_ema_j", (F.col("_ema_pos") % block).cast("double")
+    out = out.withColumns(
+        {"_ema_blk": F.floor(F.col("_ema_pos") / block), "_ema_j": (F.col("_ema_pos") % block).cast("double")}
     )
     in_block = Window.partitionBy(SERIES_KEY, "_ema_blk").orderBy(ORDER).rowsBetween(
         Window.unboundedPreceding, 0
@@ -157,12 +153,13 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
     temp = ["_ema_pos", "_ema_blk", "_ema_j"]
     # All spans share one sort by (ticker, block, date) for the in-block sums,
     # then one sort by (ticker, date) for the carries.
+    local, raw = {}, {}
     for name, span in spans.items():
         q = (span - 1) / (span + 1)
         qj = F.pow(F.lit(q), j)
-        out = out.withColumn(f"_{name}_nl", qj * F.sum(xv * F.pow(F.lit(q), -j)).over(in_block))
-        out = out.withColumn(f"_{name}_dl", qj * F.sum(present * F.pow(F.lit(q), -j)).over(in_block))
-        temp += [f"_{name}_nl", f"_{name}_dl"]
+        local[f"_{name}_nl"] = qj * F.sum(xv * F.pow(F.lit(q), -j)).over(in_block)
+        local[f"_{name}_dl"] = qj * F.sum(present * F.pow(F.lit(q), -j)).over(in_block)
+    out = out.withColumns(local)
     for name, span in spans.items():
         q = (span - 1) / (span + 1)
         nl, dl = F.col(f"_{name}_nl"), F.col(f"_{name}_dl")
@@ -171,10 +168,10 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
         prev_den = F.last(F.when(end_of_block, dl), ignorenulls=True).over(before)
         num = nl + F.coalesce(carry * prev_num, F.lit(0.0))
         den = dl + F.coalesce(carry * prev_den, F.lit(0.0))
-        out = out.withColumn(f"_{name}_raw", F.when(x.isNotNull() & (den > 0), num / den))
-        temp.append(f"_{name}_raw")
-    for name in spans:
-        out = out.withColumn(name, F.last(F.col(f"_{name}_raw"), ignorenulls=True).over(running()))
+        raw[f"_{name}_raw"] = F.when(x.isNotNull() & (den > 0), num / den)
+    out = out.withColumns(raw)
+    out = out.withColumns({name: F.last(F.col(f"_{name}_raw"), ignorenulls=True).over(running()) for name in spans})
+    temp += list(local) + list(raw)
     return out.drop(*temp)
 
 
@@ -197,8 +194,9 @@ def technical_features(bars: DataFrame, keep: tuple[str, ...] = (), target: bool
         rsi(F.col("_delta")).alias("rsi"),
         stochastic(close, F.col("high"), F.col("low")).alias("stochastic"),
     )
-    out = out.withColumn("ma_ratio", div(F.col("ma_7"), F.col("ma_21")))
-    out = out.withColumn("volatility_7", volatility(F.col("daily_return")))
+    out = out.withColumns(
+        {"ma_ratio": div(F.col("ma_7"), F.col("ma_21")), "volatility_7": volatility(F.col("daily_return"))}
+    )
     out = with_emas(out, "close", {"ema_12": 12, "ema_26": 26})
     out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     if target:

@@ -34,7 +34,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     and NULL for a usable response.
     """
     parsed = F.from_json("payload", RESPONSE_SCHEMA)
-    out = spread(responses.select("response_id", "run_id", "ticker", "fetched_at", "payload")).select(
+    out = spread(responses.select("response_id", "run_id", "ticker", "fetched_at", "payload"), "response_id").select(
         "response_id", "run_id", "ticker", "fetched_at", parsed.alias("_p"), "payload"
     )
     status = F.col("_p.status")
