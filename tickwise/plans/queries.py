@@ -10,12 +10,13 @@ module constants here and plain arguments in the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from tickwise import DRIFT_FEATURES
+from tickwise.functions.decision import predicted_class, stand_in_p_up
 from tickwise.operators import dataset, diagnostics, model, news, prices, sentiment, serving, universe
 from tickwise.operators.indicators import technical_features as _technical_features
-from tickwise.operators.indicators import with_changes
+from tickwise.operators.indicators import with_changes, with_emas, with_target
 from tickwise.operators.prices import as_doubles
 from tickwise.plans import jobs
 from tickwise.session import materialize, scratch_dir
@@ -200,8 +201,6 @@ def rsi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ema(spark: SparkSession, folder: str) -> DataFrame:
-    from tickwise.operators.indicators import with_emas
-
     s = _series(spark, folder).select("ticker", "date", "close")
     return with_emas(s, "close", {"ema_12": 12, "ema_26": 26})
 
@@ -215,8 +214,6 @@ def stochastic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_day_target(spark: SparkSession, folder: str) -> DataFrame:
-    from tickwise.operators.indicators import with_target
-
     return with_target(_series(spark, folder).select("ticker", "date", "close"))
 
 
@@ -341,15 +338,11 @@ def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    from tickwise.operators.model import classification_metrics as metrics
-
-    return metrics(_stand_in_holdout(spark, folder))
+    return model.classification_metrics(_stand_in_holdout(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from tickwise.operators.model import confusion_matrix as matrix
-
-    return matrix(_stand_in_holdout(spark, folder))
+    return model.confusion_matrix(_stand_in_holdout(spark, folder))
 
 
 def missing_bar_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,8 +370,6 @@ def scan_news(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_drift_features(spark: SparkSession, folder: str) -> DataFrame:
     """The date and the nine drift features of every stored feature row."""
-    from tickwise import DRIFT_FEATURES
-
     return _stored_features(spark, folder).select("date", *DRIFT_FEATURES)
 
 
@@ -404,8 +395,6 @@ def signed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stand_in_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    from tickwise.functions.decision import predicted_class, stand_in_p_up
-
     test = _training_set(spark, folder).where(F.col("split") == "test")
     return test.withColumn("prediction", predicted_class(stand_in_p_up(F.col("stochastic"))))
 
