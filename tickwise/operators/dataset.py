@@ -62,11 +62,13 @@ def split_cutoff(clean: DataFrame) -> DataFrame:
 
 
 def chrono_split(clean: DataFrame) -> DataFrame:
-    """Tag each clean row "train" (date <= cutoff) or "test"; one cutoff for all tickers."""
-    cutoff = F.broadcast(split_cutoff(clean).select("cutoff_date"))
-    return clean.crossJoin(cutoff).withColumn(
-        "split", F.when(F.col("date") <= F.col("cutoff_date"), "train").otherwise("test")
-    ).drop("cutoff_date")
+    """Tag each clean row "train" (date <= cutoff) or "test"; one cutoff for all tickers.
+
+    The cutoff is a scalar subquery: Spark computes it once and compares each
+    row against the resulting value inside the same codegen stage.
+    """
+    cutoff = split_cutoff(clean).select("cutoff_date").scalar()
+    return clean.withColumn("split", F.when(F.col("date") <= cutoff, "train").otherwise("test"))
 
 
 def training_set(features: DataFrame) -> DataFrame:

@@ -158,7 +158,6 @@ def retrain(store: Store, n_estimators: int = model.N_ESTIMATORS) -> DataFrame:
     :class:`~tickwise.operators.model.TrainingError`, writing no run, when the
     train split is empty or has no positive label.
     """
-    spark = store.spark
     training = build_training_set(store)
     append_features(store, training)
     sizes = training.agg(
@@ -166,8 +165,11 @@ def retrain(store: Store, n_estimators: int = model.N_ESTIMATORS) -> DataFrame:
         F.count_if(F.col("split") == "test").alias("n_test"),
     ).first()
     record = train_and_log(store, training, n_estimators)
-    return record.crossJoin(
-        spark.createDataFrame([(int(sizes["n_train"]), int(sizes["n_test"]))], "n_train bigint, n_test bigint")
+    return record.withColumns(
+        {
+            "n_train": F.lit(int(sizes["n_train"])).cast("bigint"),
+            "n_test": F.lit(int(sizes["n_test"])).cast("bigint"),
+        }
     )
 
 
