@@ -304,7 +304,21 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_set(spark, folder)
+    """The feature rows a run stores: every complete row of the whole history.
+
+    Serving, drift and audits of stored rows do not need the train/test tag, so
+    this skips the cutoff and the materialised copy the training set needs.
+    """
+    return dataset.complete_rows(_feature_rows(spark, folder))
+
+
+def _features_stored_before_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete feature rows built only from what was fetched before the store cut."""
+    before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
+    before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
+    return dataset.complete_rows(
+        dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n))
+    )
 
 
 def drift_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,10 +330,7 @@ def drift_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
-    before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
-    stored = _split_once(dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n)))
-    return dataset.stale_feature_rows(stored, _training_set(spark, folder))
+    return dataset.stale_feature_rows(_features_stored_before_cut(spark, folder), _stored_features(spark, folder))
 
 
 # --- serving with the stand-in classifier -------------------------------------------------
@@ -423,10 +434,8 @@ def ingest_news_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh feature rows whose key is absent from the features stored before the store cut."""
-    before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
-    before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
-    stored = _split_once(dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n)))
-    fresh = _training_set(spark, folder).select(*dataset.FEATURE_ROW_COLUMNS)
+    stored = _features_stored_before_cut(spark, folder)
+    fresh = _stored_features(spark, folder)
     return fresh.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti").select(
         *dataset.FEATURE_ROW_COLUMNS
     )
