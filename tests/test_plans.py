@@ -3,6 +3,8 @@ ticker, runs without Python, and scans read only the needed columns."""
 
 import re
 
+from pyspark.sql import functions as F
+
 from tickwise.operators import dataset, prices
 from tickwise.operators.indicators import technical_features
 from tickwise.operators.prices import as_doubles
@@ -50,3 +52,14 @@ def test_scan_prunes_columns(spark, data_dir):
     p = df._jdf.queryExecution().executedPlan().toString()
     schema = re.search(r"ReadSchema: struct<([^>]*)>", p).group(1)
     assert schema == "ticker:string,date:date,close:double"
+
+
+def test_split_compares_with_a_scalar_cutoff(spark, data_dir):
+    bars = prices.first_valid_arrivals(landed(spark, f"{data_dir}/sf0.001", "bar_landings"))
+    features = technical_features(as_doubles(bars), target=True).withColumn("sentiment_score", F.lit(0.0))
+    clean = dataset.complete_rows(features)
+    df = dataset.chrono_split(clean)
+    df.count()
+    p = df._jdf.queryExecution().executedPlan().toString()
+    assert "Subquery" in p
+    assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
