@@ -41,7 +41,7 @@ class StoredTable:
         """Create the typed, empty table when the folder does not exist yet."""
         if not _exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], self._with_batch())
-            empty.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(self.path)
+            empty.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(self.path)
         return self
 
     def _with_batch(self) -> T.StructType:
