@@ -178,3 +178,36 @@ def test_approx_distinct_headlines_normalises(spark):
     assert out["AA"].n_articles == 5
     assert out["AA"].n_distinct == 3
     assert not math.isnan(out["BB"].n_distinct)
+
+
+def test_hot_key_keeps_one_row_and_every_other_key(spark):
+    """One (ticker, date) delivered thousands of times, spread over all partitions."""
+    hot = spark.range(6000).select(
+        (F.col("id") + 10000).alias("landing_id"),
+        F.lit(1).cast("long").alias("run_id"),
+        # The last two copies tie on the earliest instant; the lower landing id wins.
+        (F.lit(T0) + F.make_interval(secs=F.greatest(F.lit(5998) - F.col("id"), F.lit(0)))).alias("fetched_at"),
+        F.lit("HOT").alias("ticker"),
+        F.lit(dt.date(2026, 1, 5)).alias("date"),
+        *[(F.lit(50.0) + F.col("id") % 7).alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(100.0).alias("volume"),
+    )
+    others = spark.createDataFrame(
+        [
+            landing(10 * (t * 20 + d) + copy, f"K{t}", d + 1, 10.0 + copy, fetched_h=copy)
+            for t in range(10)
+            for d in range(20)
+            for copy in (0, 1)
+        ],
+        BAR_LANDINGS,
+    )
+    rows = hot.select(*BAR_LANDINGS.fieldNames()).unionByName(others).repartition(8)
+    kept = prices.first_valid_arrivals(rows)
+    expected = rows.groupBy("ticker", "date").agg(
+        F.min(F.struct("fetched_at", "landing_id"))["landing_id"].alias("landing_id")
+    )
+    got = {(r.ticker, r.date, r.landing_id) for r in kept.select("ticker", "date", "landing_id").collect()}
+    want = {(r.ticker, r.date, r.landing_id) for r in expected.collect()}
+    assert kept.count() == 201
+    assert got == want
+    assert ("HOT", dt.date(2026, 1, 5), 15998) in got
