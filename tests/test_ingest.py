@@ -211,3 +211,28 @@ def test_hot_key_keeps_one_row_and_every_other_key(spark):
     assert kept.count() == 201
     assert got == want
     assert ("HOT", dt.date(2026, 1, 5), 15998) in got
+
+
+def test_hot_headline_keeps_one_row_and_every_other_title(spark):
+    """One (ticker, title) returned by thousands of responses, spread over all partitions."""
+    # Made-up provider payload for the test.
+    body = json.dumps(ok(article("Hot story", url="https://example.test/hot"), article("Once only")))
+    hot = spark.range(5000).select(
+        (F.col("id") + 10000).alias("response_id"),
+        F.lit(1).cast("long").alias("run_id"),
+        F.lit("HOT").alias("ticker"),
+        F.lit(dt.date(2026, 1, 1)).alias("requested_from"),
+        # The last two responses tie on the earliest instant; the lower response id wins.
+        (F.lit(T0) + F.make_interval(secs=F.greatest(F.lit(4998) - F.col("id"), F.lit(0)))).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.lit(body).alias("payload"),
+    )
+    others = responses(
+        spark, [response(i, f"K{i % 5}", ok(article(f"Story {i}")), fetched_h=i % 3) for i in range(100)]
+    )
+    rows = hot.unionByName(others).repartition(8)
+    kept = news.first_arrivals(rows)
+    got = {(r.ticker, r.title): r.response_id for r in kept.select("ticker", "title", "response_id").collect()}
+    assert kept.count() == 102
+    assert got[("HOT", "Hot story")] == 14998 and got[("HOT", "Once only")] == 14998
+    assert all(got[(f"K{i % 5}", f"Story {i}")] == i for i in range(100))
