@@ -49,6 +49,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    That cuts the lineage at a table every executor can read again.  Later reads
+    prune columns and know its size, so joins are planned on measured bytes.  The
+    copy is marked for deletion when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "table")
+    df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
