@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import block_naming, piece_encoding, quality, secret_scan, sharding
+from tickwise.llm import block_naming, jaccard_join, piece_encoding, quality, secret_scan, sharding, suffix_repeats
 
 N_SHARDS = 24
 
@@ -72,3 +72,20 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 400 bytes found elsewhere, and a digest of what is left."""
+    cut = suffix_repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return jaccard_join.near_duplicate_classes(_table(spark, folder, "documents"))
