@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import block_naming, jaccard_join, piece_encoding, quality, secret_scan, sharding, suffix_repeats
+from tickwise.llm import block_naming, decontamination, jaccard_join, personal_data, piece_encoding, quality, secret_scan, sharding, suffix_repeats
 
 N_SHARDS = 24
 
@@ -89,3 +89,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return jaccard_join.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: counts and positions by pattern, and what the network adds."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+    base = found.withColumn("base", F.expr("filter(spans, x -> x.from_pattern)"))
+    return base.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(base, x -> x.kind = '{k}')) as long) as n_{k}") for k in personal_data.KINDS),
+        F.sha2(secret_scan.spans_text("base").cast("binary"), 256).alias("base_sha256"),
+        secret_scan.spans_text("spans").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each document and benchmark item that it holds; clean documents have none."""
+    return decontamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
