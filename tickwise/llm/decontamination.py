@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.batches import sliced
+
 MAX_EDITS_PERCENT = 10
 RECALL = 0.99
 #: Share of places in which the walks of two strings at the edit limit are taken to agree.
@@ -198,16 +200,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, item_bytes: int = ITE
         index = Benchmark([(row["item_id"], folded(row["text"])) for row in rows])
 
         def run(batches: Iterator[pa.RecordBatch], index: Benchmark = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(0, batch.num_rows, 512):
-                    part = batch.slice(i, 512)
-                    found = index.search([folded(text) for text in part.column("text").to_pylist()])
-                    if found:
-                        row, item, start, end, edits = zip(*found, strict=True)
-                        yield pa.record_batch(
-                            [part.column("doc_id").take(pa.array(row)), pa.array(item), *(pa.array(x, pa.int64()) for x in (start, end, edits))],
-                            names=["doc_id", "item_id", "start", "end", "edits"],
-                        )
+            for batch in sliced(batches):
+                found = index.search([folded(text) for text in batch.column("text").to_pylist()])
+                if found:
+                    row, item, start, end, edits = zip(*found, strict=True)
+                    yield pa.record_batch(
+                        [batch.column("doc_id").take(pa.array(row)), pa.array(item), *(pa.array(x, pa.int64()) for x in (start, end, edits))],
+                        names=["doc_id", "item_id", "start", "end", "edits"],
+                    )
 
         leaks = docs.select("doc_id", "text").mapInArrow(
             run, f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits long"

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.batches import sliced
 from tickwise.llm.components import connected_components
 from tickwise.llm.suffix_repeats import PrefixHashes
 from tickwise.session import materialize
@@ -214,7 +215,7 @@ def near_duplicate_classes(
     texts = docs.select("doc_id", F.xxhash64("text").alias("print"), F.col("text").cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text, words) for text in batch.column("text").to_pylist()]
             heads = [x[: len(x) - -(-len(x) * percent // 100) + 1].view(np.int64) for x in sets]
             yield pa.record_batch(
@@ -232,7 +233,7 @@ def near_duplicate_classes(
     frequent = _frequent_tokens(described.select(F.explode("head").alias("token")), most_frequent)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 tokens = shingle_set(text, words)
@@ -281,7 +282,7 @@ def near_duplicate_classes(
     )
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text, words) for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
                 [batch.column("root"), batch.column("cells"), pa.array([_node(x) for x in sets]), pa.array([x.tobytes() for x in sets])],

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.batches import sliced
+
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -306,12 +308,10 @@ def find_personal_data(docs: DataFrame, model: Tagger | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("from_pattern", pa.bool_())])
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                spans = all_spans(model, [text or "" for text in part.column("text").to_pylist()])
-                rows = [[dict(zip(("kind", "start", "end", "from_pattern"), (KINDS[k], *x), strict=True)) for k, *x in found] for found in spans]
-                yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.list_(span))], names=["doc_id", "spans"])
+        for batch in sliced(batches):
+            spans = all_spans(model, [text or "" for text in batch.column("text").to_pylist()])
+            rows = [[dict(zip(("kind", "start", "end", "from_pattern"), (KINDS[k], *x), strict=True)) for k, *x in found] for found in spans]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(rows, pa.list_(span))], names=["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -24,6 +24,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from tickwise.llm.batches import sliced
+
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 500_000
@@ -213,7 +215,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model).encode
-        for batch in batches:
+        for batch in sliced(batches):
             flat: list[int] = []
             ends = [0]
             for text in batch.column("text").to_pylist():
@@ -232,7 +234,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(model).decode
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [decode(ids or []) for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.batches import sliced
 from tickwise.session import materialize
 
 FIT_ROWS = 8000
@@ -157,7 +158,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.float32())
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [text_features(x or "") for x in batch.column("text").to_pylist()]
             columns = (batch.column(c).to_pylist() for c in ("lang", "source", "n_chars"))
             metadata = [metadata_features(*row) for row in zip(*columns, strict=True)]

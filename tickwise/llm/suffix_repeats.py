@@ -28,13 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.batches import sliced
 from tickwise.session import materialize
 
 SPAN = 400
 ANCHOR = 100
 REACH = SPAN - ANCHOR + 1
 CHUNK = 1 << 18
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 MOST_STRETCHES = 2000
 BASE = 0x9E3779B97F4A7C15
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -99,7 +100,7 @@ STRETCH = "doc_id {kind}, print long, anchor long, digest long, start long, n in
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         rows: list[np.ndarray] = []
         found: list[list[np.ndarray]] = [[], [], [], [], []]
         for row, text in enumerate(batch.column("body").to_pylist()):
@@ -271,7 +272,7 @@ def _digest_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    for batch in batches:
+    for batch in sliced(batches):
         spans, kept = [], []
         for text, found in zip(batch.column("body").to_pylist(), batch.column("found").to_pylist(), strict=True):
             merged: list[list[int]] = []
