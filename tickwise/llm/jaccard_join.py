@@ -8,7 +8,8 @@ return demands as many shared rare tokens before it is compared at all.
 
 A document made almost only of frequent tokens, such as a member of a large
 group of near copies, cannot do that.  Such documents are brought together by any token
-of their shortest prefix, in a star instead of all pairs.
+of their shortest prefix, in a star instead of all pairs.  So are those that share a
+token with a long list.
 
 Candidates that hang together form a family.  Each family's shingle sets meet in
 one task, or in several blocks when it is large.  There the links are checked
@@ -32,8 +33,9 @@ from tickwise.session import materialize
 
 WORDS = 5
 PERCENT = 80
-FREQUENT_FROM = 32
+FREQUENT_FROM = 16
 FREQUENT_TOKENS = 1 << 20
+LONG_LIST = 64
 BLOCK_SETS = 2048
 PART_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
@@ -82,6 +84,12 @@ def _node(tokens: np.ndarray) -> int:
     return int.from_bytes(blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _is_rare(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(frequent):
+        return np.ones(len(tokens), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] != tokens
+
+
 def rare_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The rare tokens of a set's lengthened prefix, and how many of them a similar set must share.
 
@@ -89,10 +97,7 @@ def rare_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple
     """
     n = len(tokens)
     least = -(-n * percent // 100)  # of the set, so many tokens at least lie in any similar set
-    is_rare = np.ones(n, bool)
-    if len(frequent):
-        at = np.searchsorted(frequent, tokens)
-        is_rare = frequent[np.minimum(at, len(frequent) - 1)] != tokens
+    is_rare = _is_rare(tokens, frequent)
     # A prefix of n - least + k tokens shares k of them; those that are frequent don't count.
     promised = np.arange(1, least + 1) - np.cumsum(~is_rare)[n - least :]
     wanted = min(2 + n // 50, int(promised.max()))
@@ -149,6 +154,7 @@ def _pairs_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         size = np.diff(first, append=len(token))
         begin = np.repeat(first, size)
         here = np.arange(len(token))
+        star = star | np.repeat(size > LONG_LIST, size)  # a token rarer in shortest prefixes than in longer ones
         tied = star & (here > begin)
         a, b, k = [node[begin[tied]]], [node[tied]], [np.zeros(int(tied.sum()), np.int32)]
         step = 1
@@ -190,7 +196,7 @@ def _frequent_tokens(heads: DataFrame, most: int) -> np.ndarray:
     """Sorted tokens held by many documents: at least ``FREQUENT_FROM``, or more where ``most`` tokens would be passed."""
     counts = materialize(heads.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= FREQUENT_FROM))
     sizes = counts.groupBy(F.floor(F.log2("uses")).alias("bits")).count().orderBy(F.desc("bits")).collect()
-    kept, total = 63, 0
+    kept, total = 62, 0
     for row in sizes:
         total += row["count"]
         if total > most:
@@ -230,7 +236,23 @@ def near_duplicate_classes(
             )
 
     described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, print long, node long, n int, head array<long>"))
-    frequent = _frequent_tokens(described.select(F.explode("head").alias("token")), most_frequent)
+    common = _frequent_tokens(described.select(F.explode("head").alias("token")), most_frequent)
+
+    def tokens_past_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            out = []
+            for text in batch.column("text").to_pylist():
+                tokens = shingle_set(text, words)
+                head = len(tokens) - -(-len(tokens) * percent // 100) + 1
+                if len(tokens) and not _is_rare(tokens[:head], common).all():
+                    rare, _ = rare_prefix(tokens, common, percent)
+                    out.append(rare[rare > tokens[head - 1]])
+            if out:
+                yield pa.record_batch([pa.array(np.concatenate(out).view(np.int64))], names=["token"])
+
+    # Common tokens lengthen a prefix; what that adds has not been counted yet.
+    rest = _frequent_tokens(texts.mapInArrow(tokens_past_head, "token long"), most_frequent)
+    frequent = np.union1d(common, rest)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):

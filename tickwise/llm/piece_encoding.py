@@ -28,8 +28,8 @@ from tickwise.llm.batches import sliced
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 150_000
 REMEMBERED_CHARS = 64
 
 
