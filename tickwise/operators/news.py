@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import instant
 from tickwise.operators.prices import earliest
-from tickwise.sources.tables import spread
 
 RESPONSE_SCHEMA = "status string, articles array<string>"
 # Every field as text: a type mismatch in one field must not blank the others.
 ARTICLE_SCHEMA = "title string, source string, url string, publishedAt string"
-# ISO-8601 date-time with optional fraction and a Z or numeric offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+# ISO-8601 date-time with optional seconds and fraction, and a Z or numeric offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 NEWS_KEY = ("ticker", "title")
 ARRIVAL_ORDER = ("fetched_at", "response_id", "position")
 STORED_COLUMNS = ("ticker", "published", "title", "source", "url", "response_id", "position")
@@ -34,14 +33,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     and NULL for a usable response.
     """
     parsed = F.from_json("payload", RESPONSE_SCHEMA)
-    out = spread(responses.select("response_id", "run_id", "ticker", "fetched_at", "payload"), "response_id").select(
+    out = responses.select(
         "response_id", "run_id", "ticker", "fetched_at", parsed.alias("_p"), "payload"
     )
     status = F.col("_p.status")
     articles = F.col("_p.articles")
-    # Only a payload without a status needs the (second) object check.
-    not_object = F.col("_p").isNull() | (
-        status.isNull() & F.json_object_keys("payload").isNull()
+    # Inside brackets an object is an array of one, and text after it makes the array invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    # Only a payload without a status needs the object check.
+    not_object = (
+        F.col("_p").isNull()
+        | ~F.coalesce(alone, F.lit(False))
+        | (status.isNull() & F.json_object_keys("payload").isNull())
     )
     reason = (
         F.when(not_object, "unparsable")

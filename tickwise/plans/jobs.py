@@ -68,9 +68,9 @@ def ingest_price_batch(store: Store, landings: DataFrame, batch_id: int | None =
     """Quarantine overflow rows and append the first valid arrival of every new key.
 
     Returns the number of bars appended.  Replaying the same landings adds nothing.
+    Without a ``batch_id`` each table numbers its own batches, since one may get
+    rows when the other gets none.
     """
-    if batch_id is None:
-        batch_id = store.prices.create_if_absent().next_batch_id()
     rejects = (
         prices.type_landings(landings)
         .where(F.col("reject_reason").isNotNull())
@@ -91,8 +91,6 @@ def ingest_news_batch(store: Store, responses: DataFrame, batch_id: int | None =
     Payloads are parsed once; the narrow article rows are materialised and
     feed both the quarantine and the first-arrival rule.
     """
-    if batch_id is None:
-        batch_id = store.news.create_if_absent().next_batch_id()
     rows = materialize(news.article_rows(responses))
     store.news_rejects.append_new(news.rejects_of(rows), batch_id)
     return store.news.append_new(news.first_arrivals_of(rows), batch_id)

@@ -20,6 +20,7 @@ from tickwise.operators.indicators import with_changes, with_emas, with_target
 from tickwise.operators.prices import as_doubles
 from tickwise.plans import jobs
 from tickwise.session import materialize, scratch_dir
+from tickwise.sources.store import BATCH_COLUMN, StoredTable
 from tickwise.sources.tables import landed
 from tickwise.streaming import ingest as streams
 
@@ -79,9 +80,19 @@ def conform_price_rows(spark: SparkSession, folder: str) -> DataFrame:
     return prices.conform_price_rows(_landings(spark, folder))
 
 
+def _appended(table: StoredTable, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Store ``stored``, append the rows of ``fresh`` with new keys, and return those."""
+    table.append_new(stored)
+    batch = table.next_batch_id()
+    table.append_new(fresh, batch)
+    return table.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
+
 def append_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the bars landed before the store cut, append those with new keys landed after it, and return these."""
     before, after = prices.split_landings(_landings(spark, folder), STORE_CUT)
-    return prices.bars_to_append(prices.first_valid_arrivals(before), after)
+    table = _fresh_store(spark, "append-prices").prices
+    return _appended(table, prices.first_valid_arrivals(before), prices.first_valid_arrivals(after))
 
 
 def flatten_news_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +105,8 @@ def reject_bad_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_news(spark: SparkSession, folder: str) -> DataFrame:
     before, after = news.split_responses(_responses(spark, folder), STORE_CUT)
-    return news.headlines_to_append(news.first_arrivals(before), after)
+    table = _fresh_store(spark, "append-news").news
+    return _appended(table, news.first_arrivals(before), news.first_arrivals(after))
 
 
 def corrected_bar_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +270,10 @@ def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_set(spark, folder)
+    """The split training set, whose rows are also appended to a stored features table."""
+    training = _training_set(spark, folder)
+    jobs.append_features(_fresh_store(spark, "training-set"), training)
+    return training
 
 
 def split_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,9 +451,8 @@ def append_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh feature rows whose key is absent from the features stored before the store cut."""
     stored = _features_stored_before_cut(spark, folder)
     fresh = _stored_features(spark, folder)
-    return fresh.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti").select(
-        *dataset.FEATURE_ROW_COLUMNS
-    )
+    table = _fresh_store(spark, "append-features").features
+    return _appended(table, stored, fresh).select(*dataset.FEATURE_ROW_COLUMNS)
 
 
 # --- the direction model -------------------------------------------------------------------

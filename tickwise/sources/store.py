@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch"
 # Streaming micro-batches write batch ids from here up; batch jobs stay below.
 STREAM_BATCH_BASE = 10**12
+# Each stream has a range of its own above that, for so many micro-batches.
+STREAM_BATCHES = 2**22
+STREAMS = 2**40
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

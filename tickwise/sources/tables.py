@@ -166,24 +166,3 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
         "score_requests": SCORE_REQUESTS,
     }
     return read_table(spark, f"{folder.rstrip('/')}/{name}.parquet", schemas[name])
-
-
-# Largest estimated input that may be spread with a round-robin shuffle.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small scan over all cores when its input has fewer splits than cores.
-
-    Landed files may arrive as a few files with one row group each, which
-    Parquet cannot split; parsing them would then run in a few tasks.  Only
-    inputs estimated below 1 GiB are spread, so a large table is never
-    shuffled just to add parallelism; reading many files, it has enough splits.
-    Rows are hashed on ``key`` (deterministic on retry without the local sort
-    a round-robin split needs).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, key) if size < SPREAD_LIMIT_BYTES else df

@@ -11,13 +11,16 @@ failure rewrites its output instead of adding it twice.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.sentiment import score_headlines
 from tickwise.plans.jobs import Store, ingest_news_batch, ingest_price_batch
-from tickwise.sources.store import BATCH_COLUMN, STREAM_BATCH_BASE, StoredTable
+from tickwise.sources.store import BATCH_COLUMN, STREAM_BATCH_BASE, STREAM_BATCHES, STREAMS, StoredTable
 from tickwise.sources.tables import BAR_LANDINGS, NEWS_RESPONSES
 
 SENTIMENT_DELTAS = T.StructType(
@@ -42,15 +45,39 @@ LATEST_BARS = T.StructType(
 def _file_stream(
     spark: SparkSession, folder: str, pattern: str, schema: T.StructType, max_files: int | None
 ) -> DataFrame:
-    """Parquet files of ``folder`` whose name matches ``pattern``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files of ``folder`` whose name matches ``pattern``, oldest first.
+
+    Where the pattern names a folder, a table of part files, those parts are streamed.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return reader.parquet(table.toString())
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
+
+
+def _first_batch_id(spark: SparkSession, checkpoint: str) -> int:
+    """Start of the batch ids of the stream that owns ``checkpoint``.
+
+    A new checkpoint has a new stream id, so its batches never replace those of another.
+    """
+    stream = uuid.UUID(json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"])
+    return STREAM_BATCH_BASE + stream.int % STREAMS * STREAM_BATCHES
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+    """Run ``handler(batch, batch_id)`` on what is available, then stop."""
+    first: list[int] = []
+
+    def numbered(batch: DataFrame, epoch: int) -> None:
+        if not first:
+            first.append(_first_batch_id(stream.sparkSession, checkpoint))
+        handler(batch, first[0] + epoch)
+
+    q = stream.writeStream.foreachBatch(numbered).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     q.awaitTermination()
@@ -70,8 +97,8 @@ def stream_prices(
     store.prices.create_if_absent()
     store.price_rejects.create_if_absent()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ingest_price_batch(store, batch, STREAM_BATCH_BASE + epoch)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ingest_price_batch(store, batch, batch_id)
 
     _run(_file_stream(spark, folder, pattern, BAR_LANDINGS, max_files), handle, checkpoint)
 
@@ -88,8 +115,8 @@ def stream_news(
     store.news.create_if_absent()
     store.news_rejects.create_if_absent()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ingest_news_batch(store, batch, STREAM_BATCH_BASE + epoch)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ingest_news_batch(store, batch, batch_id)
 
     _run(_file_stream(spark, folder, pattern, NEWS_RESPONSES, max_files), handle, checkpoint)
 
@@ -115,8 +142,7 @@ def stream_daily_sentiment(
     store.news_rejects.create_if_absent()
     deltas = _deltas(store).create_if_absent()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = STREAM_BATCH_BASE + epoch
+    def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_news_batch(store, batch, batch_id)
         added = store.news.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
         per_day = (
@@ -157,37 +183,26 @@ def stream_latest_bar(
     checkpoint: str,
     max_files: int | None = None,
 ) -> None:
-    """Store new bars and keep a snapshot of each ticker's newest stored bar.
+    """Store new bars and keep each ticker's newest one at hand.
 
-    Each micro-batch merges the bars it stored into the previous snapshot
-    (one row per ticker), so late or corrected bars change nothing.
+    Each micro-batch adds the newest of the bars it stored, one row per ticker
+    it touched, so late or corrected bars change nothing.
     """
     store.prices.create_if_absent()
     store.price_rejects.create_if_absent()
     latest = _latest(store).create_if_absent()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = STREAM_BATCH_BASE + epoch
+    def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_price_batch(store, batch, batch_id)
         added = store.prices.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch_id)
-        snapshots = latest.read(with_batch=True).where(F.col(BATCH_COLUMN) < batch_id)
-        newest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
-        previous = snapshots.where(F.col(BATCH_COLUMN) == newest) if newest is not None else snapshots
-        merged = _newest_per_ticker(
-            previous.select("ticker", "date", "close", "volume").unionByName(
-                added.select("ticker", "date", "close", "volume")
-            )
-        )
-        latest.append_all(merged, batch_id)
+        latest.append_all(_newest_per_ticker(added.select("ticker", "date", "close", "volume")), batch_id)
 
     _run(_file_stream(spark, folder, pattern, BAR_LANDINGS, max_files), handle, checkpoint)
 
 
 def latest_bar_view(store: Store) -> DataFrame:
-    """The newest snapshot written by :func:`stream_latest_bar`."""
-    snaps = _latest(store).read(with_batch=True)
-    newest = snaps.agg(F.max(BATCH_COLUMN).alias("_m"))
-    return snaps.join(newest, snaps[BATCH_COLUMN] == newest["_m"]).select("ticker", "date", "close", "volume")
+    """The newest bar of each ticker over all that :func:`stream_latest_bar` has stored."""
+    return _newest_per_ticker(_latest(store).read())
 
 
 __all__ = [
