@@ -116,7 +116,9 @@ def explode_articles(parsed: DataFrame, with_unusable: bool = False) -> DataFram
 
 def published_instant(text: Column) -> Column:
     """The instant of an ISO-8601 text with an explicit offset; NULL when not one."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    # A cast wants seconds; a time without them means the full minute.
+    full = F.regexp_replace(text, r"^(.{10}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(ISO_INSTANT), full.try_cast("timestamp"))
 
 
 def with_article_verdict(articles: DataFrame) -> DataFrame:
