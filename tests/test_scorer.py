@@ -48,17 +48,16 @@ def test_failed_title_scores_zero_and_others_are_kept(spark):
 
 def test_word_list_scores(spark):
     ts = dt.datetime(2024, 1, 2, 10, tzinfo=dt.timezone.utc)
-    # Made-up headlines for the test: an earnings beat, a recall, and a neutral one.
-    rows = [
-        ("A", ts, "Company beats forecast as profit surges", None, None, 1, 0),
-        ("A", ts, "Recall widens loss; shares plunge", None, None, 1, 1),
-        ("A", ts, "Revenue holds steady", None, None, 1, 2),
-        ("A", ts, "x" * 510 + " profit", None, None, 1, 3),
-        ("A", ts, "Profitésurges", None, None, 1, 4),
-    ]
+    # Made-up word sequences, one for each part of the scoring rule.
+    expected = {
+        "profit and profit": 0.75,  # repeats count
+        "plunge, PLUNGE or Plunge": -0.875,  # in any case
+        "profit loss": 0.0,  # a tie
+        "surges " * 6: 1.0,  # no more than 1
+        "profits lossless": 0.0,  # whole words only
+        "x" * 510 + " profit": 0.0,  # the word starts after character 512
+        "Profit\u00e9surges": 0.75,  # an accented letter splits words
+    }
+    rows = [("A", ts, title, None, None, 1, i) for i, title in enumerate(expected)]
     got = {r.title: r.signed_score for r in score_headlines(spark.createDataFrame(rows, NEWS)).collect()}
-    assert got["Company beats forecast as profit surges"] == 0.875
-    assert got["Recall widens loss; shares plunge"] == -0.875
-    assert got["Revenue holds steady"] == 0.0
-    assert got["x" * 510 + " profit"] == 0.0  # the word starts after character 512
-    assert got["Profitésurges"] == 0.75  # an accented letter splits words
+    assert got == expected

@@ -5,7 +5,7 @@ import datetime as dt
 from tickwise.operators import news
 from tickwise.plans.jobs import Store, ingest_price_batch
 from tickwise.session import scratch_dir
-from tickwise.sources.tables import BAR_LANDINGS, NEWS_RESPONSES
+from tickwise.sources.tables import BAR_LANDINGS, NEWS_RESPONSES, files_digest
 from tickwise.streaming.ingest import stream_prices
 
 NOW = dt.datetime(2026, 1, 2, 23)
@@ -44,3 +44,12 @@ def test_text_after_the_object_and_short_iso_times(spark):
     parsed = {r["response_id"]: r["response_reason"] for r in news.parse_responses(table).collect()}
     assert parsed == {0: None, 1: "unparsable", 2: "unparsable"}
     assert sorted(r["title"] for r in news.first_arrivals(table).collect()) == ["t0", "t1"]
+
+
+def test_files_digest_follows_the_files(spark, tmp_path):
+    path = str(tmp_path / "bars.parquet")
+    spark.range(3).write.parquet(path)
+    first = files_digest(spark, str(tmp_path), "bars")
+    assert files_digest(spark, str(tmp_path), "bars") == first
+    spark.range(3).write.mode("append").parquet(path)
+    assert files_digest(spark, str(tmp_path), "bars") != first

@@ -3,14 +3,17 @@ and approximate distribution summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import DRIFT_FEATURES
 from tickwise.functions.columns import instant, is_finite, is_infinite, midnight_utc, utc_date
 from tickwise.operators.indicators import with_changes
+from tickwise.session import materialize
 
 DRIFT_WINDOW_DAYS = 30
+#: Stands in for an empty bin's share, so that the stability index stays finite.
+LEAST_SHARE = 0.0001
 
 
 def drift_split(stored_features: DataFrame, as_of: str, days: int = DRIFT_WINDOW_DAYS) -> DataFrame:
@@ -20,18 +23,84 @@ def drift_split(stored_features: DataFrame, as_of: str, days: int = DRIFT_WINDOW
     return stored_features.select("ticker", "date", *DRIFT_FEATURES, period.alias("period"))
 
 
+def _unpivoted(drift: DataFrame) -> DataFrame:
+    """The nine drift features as (period, feature, value) rows."""
+    return drift.select(
+        "period",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in DRIFT_FEATURES])
+        ).alias("_kv"),
+    ).select("period", "_kv.feature", "_kv.value")
+
+
+def drift_statistics(drift: DataFrame) -> DataFrame:
+    """How far each drift feature's current window has moved from the reference window.
+
+    ``psi`` is the population stability index over bins cut at the reference
+    deciles, ``ks`` the two-sample Kolmogorov-Smirnov distance.  Only finite values
+    count; both are NULL when a window has none.  Always one row per feature.
+
+    Distinct values are ranged over partitions by (feature, value).  Running counts
+    are taken within a partition and lifted by the totals of those before it, so no
+    feature has to fit in one task.
+    """
+    values = _unpivoted(drift).where(is_finite(F.col("value")))
+    counts = values.groupBy("feature", "value").agg(
+        F.count_if(F.col("period") == "current").alias("c"), F.count_if(F.col("period") == "reference").alias("r")
+    )
+    placed = materialize(counts.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()))
+    parts = placed.groupBy("feature", "part").agg(F.sum("c").alias("part_c"), F.sum("r").alias("part_r"))
+    earlier = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature")
+    lifts = parts.select(
+        "feature",
+        "part",
+        *(F.coalesce(F.sum(f"part_{x}").over(earlier), F.lit(0)).alias(f"before_{x}") for x in "cr"),
+        *(F.sum(f"part_{x}").over(whole).alias(f"n_{x}") for x in "cr"),
+    )
+    upto = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        placed.select("feature", "part", "r", *(F.sum(x).over(upto).alias(f"in_{x}") for x in "cr"))
+        .join(lifts, ["feature", "part"])
+        .where("n_c > 0 and n_r > 0")
+        .select("feature", "r", "n_c", "n_r", *((F.col(f"in_{x}") + F.col(f"before_{x}")).alias(f"upto_{x}") for x in "cr"))
+    )
+    distance = running.groupBy("feature").agg(F.max(F.abs(F.expr("upto_c / n_c - upto_r / n_r"))).alias("ks"))
+    # A bin ends at each value that holds a decile's rank, and the last one at the end of both windows.
+    is_cut = F.expr("exists(sequence(1, 9), k -> (k * n_r + 9) div 10 between upto_r - r + 1 and upto_r)")
+    ends = running.where(is_cut).select("feature", "n_c", "n_r", "upto_c", "upto_r")
+    totals = lifts.groupBy("feature").agg(F.max("n_c").alias("n_c"), F.max("n_r").alias("n_r"))
+    last = totals.where("n_c > 0 and n_r > 0").select("feature", "n_c", "n_r", F.col("n_c").alias("upto_c"), F.col("n_r").alias("upto_r"))
+    by_end = Window.partitionBy("feature").orderBy("upto_r", "upto_c")
+
+    def share(x: str):
+        n = F.col(f"upto_{x}") - F.lag(f"upto_{x}", 1, 0).over(by_end)
+        return F.when(n > 0, n / F.col(f"n_{x}")).otherwise(F.lit(LEAST_SHARE))
+
+    shares = ends.unionByName(last).select("feature", share("c").alias("c"), share("r").alias("r"))
+    index = shares.groupBy("feature").agg(F.sum(F.expr("(c - r) * ln(c / r)")).alias("psi"))
+    features = drift.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, DRIFT_FEATURES))).alias("feature"))
+    return (
+        features.join(totals, "feature", "left")
+        .join(index, "feature", "left")
+        .join(distance, "feature", "left")
+        .select(
+            "feature",
+            F.coalesce("n_c", F.lit(0)).cast("long").alias("n_current"),
+            F.coalesce("n_r", F.lit(0)).cast("long").alias("n_reference"),
+            "psi",
+            "ks",
+        )
+    )
+
+
 def drift_feature_profile(drift: DataFrame) -> DataFrame:
     """Per period and drift feature: finite count, infinite count, mean, stddev, min, max.
 
     The nine features are unpivoted into (period, feature, value) rows so a
     single grouped aggregate computes every summary.
     """
-    long = drift.select(
-        "period",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in DRIFT_FEATURES])
-        ).alias("_kv"),
-    ).select("period", "_kv.feature", "_kv.value")
+    long = _unpivoted(drift)
     finite_value = F.when(is_finite(F.col("value")), F.col("value"))
     return long.groupBy("period", "feature").agg(
         F.count(finite_value).alias("n"),

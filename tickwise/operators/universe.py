@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import date_of, utc_date
+from tickwise.functions.columns import date_of, instant, midnight_utc, utc_date
 from tickwise.functions.text import search_tokens, squeeze_spaces
 
 PRICE_BACKFILL_DAYS = 730
@@ -73,17 +73,18 @@ def news_fetch_window_by_bars(tickers: DataFrame, bars: DataFrame, as_of: str) -
     )
 
 
-def news_fetch_window(tickers: DataFrame, news: DataFrame, as_of: str) -> DataFrame:
+def news_fetch_window(tickers: DataFrame, news: DataFrame, as_of: str, overlap_days: int = 0) -> DataFrame:
     """Next news request per ticker marked by the newest stored headline, else a 30-day backfill.
 
-    The start is the UTC day after that headline, so the rest of its day is skipped.
+    The start is the UTC day after that headline, so the rest of its day is
+    skipped.  ``overlap_days`` moves it back, for headlines published later that day.
     """
     marks = tickers.select("ticker").join(news_marks(news), "ticker", "left")
     return marks.select(
         "ticker",
         "last_published",
         F.coalesce(
-            F.date_add(utc_date(F.col("last_published")), 1), F.date_sub(date_of(as_of), NEWS_BACKFILL_DAYS)
+            F.date_add(utc_date(F.col("last_published")), 1 - overlap_days), F.date_sub(date_of(as_of), NEWS_BACKFILL_DAYS)
         ).alias("start_date"),
     )
 
@@ -98,15 +99,27 @@ def incremental_prices(available: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def incremental_news(available: DataFrame, stored: DataFrame, windows: DataFrame, as_of: str) -> DataFrame:
+    """Available headlines not stored yet, from each ticker's start date up to (not including) ``as_of``."""
+    starts = windows.select("ticker", "start_date").distinct()
+    return (
+        available.join(starts, "ticker")
+        .where((F.col("published") >= midnight_utc(F.col("start_date"))) & (F.col("published") < instant(as_of)))
+        .drop("start_date")
+        .join(stored.select("ticker", "title"), ["ticker", "title"], "left_anti")
+        .select(*available.columns)
+    )
+
+
 def match_news_to_tickers(articles: DataFrame, universe: DataFrame, start_dates: DataFrame) -> DataFrame:
     """Assign English feed articles to every ticker whose search phrase they contain.
 
     A match needs every phrase token among the article's title and summary
     tokens.  Instead of pairing every article with every ticker, each phrase is
-    indexed by its rarest token (fewest articles carrying it): articles are
-    joined to phrases on that one anchor token, and only those candidates are
-    checked for the remaining tokens.  The result is exact; the candidate
-    count is bounded by the anchor's posting list, not by articles x tickers.
+    indexed by its rarest token (fewest articles carrying it).  Article ids are
+    joined to phrases on that one anchor token; only for those candidates is the
+    text fetched and checked for the remaining tokens.  The result is exact; the
+    candidate count is bounded by the anchor's posting list, not by articles x tickers.
     """
     english = articles.where(
         (F.lower(F.trim(F.col("lang"))) == "en") & F.col("published").isNotNull()
@@ -134,8 +147,13 @@ def match_news_to_tickers(articles: DataFrame, universe: DataFrame, start_dates:
         .select("ticker", "phrase_tokens", F.col("_a.token").alias("anchor"))
         .join(phrases.select("ticker", "start_date"), "ticker")
     )
-    candidates = english.select("article_id", "published", "title", "tokens", F.explode("tokens").alias("anchor"))
-    matched = candidates.join(anchors, "anchor").where(
+    candidates = (
+        postings.withColumnRenamed("token", "anchor")
+        .join(anchors, "anchor")
+        .select(F.col("article_id").alias("_id"), "ticker", "phrase_tokens", "start_date")
+        .distinct()
+    )
+    matched = english.join(candidates, F.col("article_id").eqNullSafe(F.col("_id"))).where(
         (utc_date(F.col("published")) >= F.col("start_date"))
         & F.forall("phrase_tokens", lambda t: F.array_contains(F.col("tokens"), t))
     )

@@ -21,7 +21,7 @@ from tickwise.operators.prices import as_doubles
 from tickwise.plans import jobs
 from tickwise.session import materialize, scratch_dir
 from tickwise.sources.store import BATCH_COLUMN, StoredTable
-from tickwise.sources.tables import landed
+from tickwise.sources.tables import files_digest, landed
 from tickwise.streaming import ingest as streams
 
 # The run is "now" at this instant; stores hold what was fetched before STORE_CUT.
@@ -167,6 +167,21 @@ def incremental_prices(spark: SparkSession, folder: str) -> DataFrame:
     return universe.incremental_prices(stored_prices(spark, folder), windows)
 
 
+def incremental_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the headlines known at the store cut, append each ticker's new ones, and return these.
+
+    Windows overlap the newest stored headline's day, so none published later that day is lost.
+    """
+    before, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
+    stored = materialize(news.first_arrivals(before))
+    windows = materialize(universe.news_fetch_window(_tickers(spark, folder), stored, AS_OF, overlap_days=1))
+    fresh = universe.incremental_news(stored_news(spark, folder), stored, windows, AS_OF)
+    added = _appended(_fresh_store(spark, "incremental-news").news, stored, fresh)
+    return added.join(windows.select("ticker", "start_date").distinct(), "ticker").select(
+        "ticker", "published", "title", "source", "url", "start_date"
+    )
+
+
 def match_news_to_tickers(spark: SparkSession, folder: str) -> DataFrame:
     articles = landed(spark, folder, "wire_articles")
     uni = universe.asset_universe(_tickers(spark, folder))
@@ -344,6 +359,11 @@ def drift_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.drift_feature_profile(drift_split(spark, folder))
 
 
+def drift_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stability index and distribution distance of each drift feature, current against reference window."""
+    return diagnostics.drift_statistics(drift_split(spark, folder))
+
+
 def stale_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.stale_feature_rows(_features_stored_before_cut(spark, folder), _stored_features(spark, folder))
 
@@ -457,13 +477,13 @@ def append_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the direction model -------------------------------------------------------------------
 
-# Saved model per (application, folder): fitted by the first query that needs
-# it, loaded from its saved folder by the others.
-_SAVED_MODELS: dict[tuple[str, str], tuple[str, model.FitSummary]] = {}
+# Saved model per (application, folder, state of its files): fitted by the first
+# query that needs it, loaded from its saved folder by the others.
+_SAVED_MODELS: dict[tuple[str, str, str], tuple[str, model.FitSummary]] = {}
 
 
 def _direction_model(spark: SparkSession, folder: str):
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, files_digest(spark, folder, "bar_landings", "news_responses"))
     if key not in _SAVED_MODELS:
         training = _training_set(spark, folder)
         fitted, fit = model.fit_direction_model(training.where(F.col("split") == "train"))

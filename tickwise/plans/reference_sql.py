@@ -398,6 +398,17 @@ APPEND_NEWS_SQL = f"""WITH {ARTICLES_CTE},
 SELECT ticker, published, title, source, url, response_id, position FROM after_cut a
 WHERE NOT EXISTS (SELECT 1 FROM before_cut b WHERE b.ticker = a.ticker AND b.title = a.title)"""
 
+INCREMENTAL_NEWS_SQL = f"""WITH {ARTICLES_CTE},
+{stored_news_cte('before_cut', f'fetched_at < {STORE_CUT}')},
+{stored_news_cte('available', 'true')},
+win AS (SELECT DISTINCT t.ticker,
+               coalesce((SELECT CAST(timezone('UTC', max(published)) AS DATE) FROM before_cut b WHERE b.ticker = t.ticker),
+                        CAST(timezone('UTC', {AS_OF}) AS DATE) - 30) AS start_date FROM tickers t)
+SELECT a.ticker, a.published, a.title, a.source, a.url, w.start_date
+FROM available a JOIN win w USING (ticker)
+WHERE CAST(timezone('UTC', a.published) AS DATE) >= w.start_date AND a.published < {AS_OF}
+  AND NOT EXISTS (SELECT 1 FROM before_cut b WHERE b.ticker = a.ticker AND b.title = a.title)"""
+
 NEWS_LANDING_SUMMARY_SQL = f"""{NEWS_CHAIN},
 r AS (SELECT run_id, count(DISTINCT response_id) AS n_responses,
              count(DISTINCT CASE WHEN response_reason = 'unparsable' THEN response_id END) AS n_unparsable,
@@ -597,6 +608,7 @@ BY_QUERY = {
     "flatten_news_articles": FLATTEN_NEWS_ARTICLES_SQL,
     "reject_bad_articles": REJECT_BAD_ARTICLES_SQL,
     "append_news": APPEND_NEWS_SQL,
+    "incremental_news": INCREMENTAL_NEWS_SQL,
     "news_landing_summary": NEWS_LANDING_SUMMARY_SQL,
     "prepare_headlines": PREPARE_HEADLINES_SQL,
     "score_headlines": SCORE_HEADLINES_SQL,

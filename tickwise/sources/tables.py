@@ -7,6 +7,7 @@ provider cannot silently change column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRICE_DECIMAL = T.DecimalType(18, 6)
@@ -166,3 +167,17 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
         "score_requests": SCORE_REQUESTS,
     }
     return read_table(spark, f"{folder.rstrip('/')}/{name}.parquet", schemas[name])
+
+
+def files_digest(spark: SparkSession, folder: str, *names: str) -> str:
+    """A digest of the files behind landed tables; it changes when one is added, removed or rewritten."""
+    parts = []
+    for name in names:
+        files = (
+            spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct()
+        )
+        mixed = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38, 0)")
+        parts += files.agg(F.count("*"), F.sum(mixed)).first()
+    return ":".join(map(str, parts))
