@@ -176,18 +176,46 @@ def differs(a: Column, b: Column, rel: float = RELATIVE_TOLERANCE) -> Column:
     )
 
 
-def stale_feature_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored feature rows that a fresh rebuild would change (label, sentiment or any feature)."""
+def _side_by_side(stored: DataFrame, fresh: DataFrame, how: str) -> DataFrame:
+    """Stored (``s_``) and fresh (``f_``) values per key, with the number that differ."""
     cols = FEATURES + ("target",)
-    s = stored.select("ticker", "date", *[F.col(c).alias(f"s_{c}") for c in cols])
-    f = fresh.select("ticker", "date", *[F.col(c).alias(f"f_{c}") for c in cols])
-    both = s.join(f, ["ticker", "date"])
+    s = stored.select("ticker", "date", F.lit(True).alias("in_stored"), *[F.col(c).alias(f"s_{c}") for c in cols])
+    f = fresh.select("ticker", "date", F.lit(True).alias("in_fresh"), *[F.col(c).alias(f"f_{c}") for c in cols])
     flags = [differs(F.col(f"s_{c}").cast("double"), F.col(f"f_{c}").cast("double")).cast("int") for c in cols]
     n_changed = flags[0]
     for x in flags[1:]:
         n_changed = n_changed + x
+    return s.join(f, ["ticker", "date"], how).withColumn("n_changed", n_changed.cast("int"))
+
+
+def rebuild_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What replacing the stored feature rows by the fresh ones does: keys added, removed or changed.
+
+    Features and target are the fresh values, NULL for a removed key.
+    """
+    action = (
+        F.when(F.col("in_stored").isNull(), "added")
+        .when(F.col("in_fresh").isNull(), "removed")
+        .when(F.col("n_changed") > 0, "changed")
+    )
+    return (
+        _side_by_side(stored, fresh, "full")
+        .withColumn("action", action)
+        .where(F.col("action").isNotNull())
+        .select(
+            "ticker",
+            "date",
+            "action",
+            F.col("s_target").alias("stored_target"),
+            *[F.col(f"f_{c}").alias(c) for c in FEATURES + ("target",)],
+        )
+    )
+
+
+def stale_feature_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored feature rows that a fresh rebuild would change (label, sentiment or any feature)."""
     return (
-        both.withColumn("n_changed", n_changed.cast("int"))
+        _side_by_side(stored, fresh, "inner")
         .where(F.col("n_changed") > 0)
         .select(
             "ticker",

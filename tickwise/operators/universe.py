@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import date_of, instant, midnight_utc, utc_date
 from tickwise.functions.text import search_tokens, squeeze_spaces
+from tickwise.operators.prices import earliest
 
 PRICE_BACKFILL_DAYS = 730
 NEWS_BACKFILL_DAYS = 30
@@ -112,8 +113,28 @@ def incremental_news(available: DataFrame, stored: DataFrame, windows: DataFrame
 
 
 def match_news_to_tickers(articles: DataFrame, universe: DataFrame, start_dates: DataFrame) -> DataFrame:
+    """English feed articles published from each ticker's start date on that contain its search phrase."""
+    matched = matching_articles(articles, universe.join(start_dates.select("ticker", "start_date"), "ticker"))
+    return matched.where(utc_date(F.col("published")) >= F.col("start_date")).select(
+        "ticker", "article_id", "published", "title"
+    )
+
+
+def backfill_news(articles: DataFrame, universe: DataFrame, stored: DataFrame) -> DataFrame:
+    """Headlines that the feed has for a ticker and the store lacks: the earliest article of each exact title."""
+    phrases = universe.withColumn("start_date", F.lit(None).cast("date"))
+    matched = matching_articles(articles, phrases).where(F.col("title").isNotNull())
+    new = matched.join(stored.select("ticker", "title"), ["ticker", "title"], "left_anti")
+    return earliest(new, ("ticker", "title"), ("published", "article_id")).select(
+        "ticker", "published", "title", "source", "url", "article_id"
+    )
+
+
+def matching_articles(articles: DataFrame, universe: DataFrame) -> DataFrame:
     """Assign English feed articles to every ticker whose search phrase they contain.
 
+    Returns the articles' columns with the ticker and its ``start_date``.
+
     A match needs every phrase token among the article's title and summary
     tokens.  Instead of pairing every article with every ticker, each phrase is
     indexed by its rarest token (fewest articles carrying it).  Article ids are
@@ -124,15 +145,12 @@ def match_news_to_tickers(articles: DataFrame, universe: DataFrame, start_dates:
     english = articles.where(
         (F.lower(F.trim(F.col("lang"))) == "en") & F.col("published").isNotNull()
     ).select(
-        "article_id",
-        "published",
-        "title",
+        "*",
         search_tokens(F.concat_ws(" ", F.col("title"), F.col("summary"))).alias("tokens"),
     )
     phrases = (
-        universe.select("ticker", search_tokens(F.col("search_phrase")).alias("phrase_tokens"))
+        universe.select("ticker", "start_date", search_tokens(F.col("search_phrase")).alias("phrase_tokens"))
         .where(F.size("phrase_tokens") > 0)
-        .join(start_dates.select("ticker", "start_date"), "ticker")
     )
     phrase_vocab = phrases.select(F.explode("phrase_tokens").alias("token")).distinct()
     postings = english.select("article_id", F.explode("tokens").alias("token"))
@@ -153,11 +171,11 @@ def match_news_to_tickers(articles: DataFrame, universe: DataFrame, start_dates:
         .select(F.col("article_id").alias("_id"), "ticker", "phrase_tokens", "start_date")
         .distinct()
     )
-    matched = english.join(candidates, F.col("article_id").eqNullSafe(F.col("_id"))).where(
-        (utc_date(F.col("published")) >= F.col("start_date"))
-        & F.forall("phrase_tokens", lambda t: F.array_contains(F.col("tokens"), t))
+    return (
+        english.join(candidates, F.col("article_id").eqNullSafe(F.col("_id")))
+        .where(F.forall("phrase_tokens", lambda t: F.array_contains(F.col("tokens"), t)))
+        .select("ticker", "start_date", *articles.columns)
     )
-    return matched.select("ticker", "article_id", "published", "title")
 
 
 def freshness_report(tickers: DataFrame, bars: DataFrame, news: DataFrame, as_of: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tickwise import FEATURES
 from tickwise.operators import dataset, model, news, prices
 from tickwise.session import materialize
 from tickwise.sources.store import StoredTable
-from tickwise.sources.tables import FEATURE_ROWS, NEWS, NEWS_REJECTS, PRICE_REJECTS, PRICES, RUNS
+from tickwise.sources.tables import FEATURE_ROWS, FEATURE_VERSIONS, NEWS, NEWS_REJECTS, PRICE_REJECTS, PRICES, RUNS
 
 EXPERIMENT = "next_day_direction"
 
@@ -41,7 +41,27 @@ class Store:
 
     @property
     def features(self) -> StoredTable:
-        return self._t("features", FEATURE_ROWS, ("ticker", "date"))
+        """The version in use: the last rebuild, or the first table when there was none."""
+        last = None
+        if self.feature_versions.exists():
+            last = self.feature_versions.read().orderBy(F.col("version").desc()).first()
+        return self._t(last["folder"] if last else "features", FEATURE_ROWS, ("ticker", "date"))
+
+    @property
+    def feature_versions(self) -> StoredTable:
+        return self._t("feature_versions", FEATURE_VERSIONS, ("version",))
+
+    def replace_features(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new version of the features table, then put it in use.
+
+        A failure before the last step leaves the old version in use.  Folders of
+        old versions stay, so running readers are not disturbed.
+        """
+        folder = f"features-{uuid.uuid4().hex[:12]}"
+        self._t(folder, FEATURE_ROWS, ("ticker", "date")).append_all(rows)
+        versions = self.feature_versions.create_if_absent()
+        number = (versions.read().agg(F.max("version")).first()[0] or 0) + 1
+        versions.append_all(self.spark.createDataFrame([(number, folder)], FEATURE_VERSIONS))
 
     @property
     def price_rejects(self) -> StoredTable:
@@ -107,6 +127,14 @@ def append_features(store: Store, training: DataFrame) -> int:
     return store.features.append_new(training.select("ticker", "date", *FEATURES, "target"))
 
 
+def rebuild_features(store: Store, fresh: DataFrame) -> DataFrame:
+    """Replace the stored feature rows by ``fresh``; returns the keys added, removed or changed."""
+    fresh = materialize(fresh)
+    touched = materialize(dataset.rebuild_changes(store.features.create_if_absent().read(), fresh))
+    store.replace_features(fresh)
+    return touched
+
+
 def run_record(
     spark: SparkSession,
     run_id: str,

@@ -188,6 +188,17 @@ def match_news_to_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return universe.match_news_to_tickers(articles, uni, _news_window_by_news(spark, folder))
 
 
+def backfill_news_from_wire(spark: SparkSession, folder: str) -> DataFrame:
+    """Add to the stored headlines those that only the untagged feed has, and return these."""
+    stored = materialize(stored_news(spark, folder))
+    uni = universe.asset_universe(_tickers(spark, folder))
+    found = materialize(universe.backfill_news(landed(spark, folder, "wire_articles"), uni, stored))
+    table = _fresh_store(spark, "news-backfill").news
+    table.append_new(stored)
+    table.append_new(found.withColumns({"response_id": F.lit(None), "position": F.lit(None)}))
+    return found
+
+
 def freshness_report(spark: SparkSession, folder: str) -> DataFrame:
     return universe.freshness_report(
         _tickers(spark, folder), stored_prices(spark, folder), stored_news(spark, folder), AS_OF
@@ -383,6 +394,12 @@ def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.lookup_requests(landed(spark, folder, "score_requests"), latest_features(spark, folder))
 
 
+def grade_past_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the requests with what was known at their time, and grade the answers."""
+    bars = prices.first_valid_arrivals(_landings(spark, folder), keep_arrival=True)
+    return serving.grade_past_predictions(landed(spark, folder, "score_requests"), bars)
+
+
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return model.classification_metrics(_stand_in_holdout(spark, folder))
 
@@ -475,6 +492,13 @@ def append_features(spark: SparkSession, folder: str) -> DataFrame:
     return _appended(table, stored, fresh).select(*dataset.FEATURE_ROW_COLUMNS)
 
 
+def rebuild_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the features known at the store cut, replace them by a fresh build, and return what changed."""
+    store = _fresh_store(spark, "rebuild-features")
+    store.features.append_new(_features_stored_before_cut(spark, folder))
+    return jobs.rebuild_features(store, _stored_features(spark, folder))
+
+
 # --- the direction model -------------------------------------------------------------------
 
 # Saved model per (application, folder, state of its files): fitted by the first

@@ -345,16 +345,25 @@ news_window AS (
 
 NEWS_FETCH_WINDOW_NEWS_MARK_SQL = f"{_NEWS_MARK} SELECT ticker, last_published, start_date FROM news_window"
 
-MATCH_NEWS_TO_TICKERS_SQL = f"""{_NEWS_MARK},
+_WIRE_MATCH = """
 phr AS (
   SELECT ticker,
          list_distinct(list_filter(string_split_regex(lower(regexp_replace(regexp_replace(search_phrase,
            '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), '[^a-z0-9]+'), lambda x: x <> '')) AS pt
   FROM tickers),
 art AS (
-  SELECT article_id, published, title,
+  SELECT article_id, published, title, source, url,
          list_filter(string_split_regex(lower(concat_ws(' ', title, summary)), '[^a-z0-9]+'), lambda x: x <> '') AS at
-  FROM wire_articles WHERE lower(trim(lang)) = 'en' AND published IS NOT NULL)
+  FROM wire_articles WHERE lower(trim(lang)) = 'en' AND published IS NOT NULL)"""
+
+BACKFILL_NEWS_FROM_WIRE_SQL = f"""WITH {ARTICLES_CTE},{stored_news_cte()},{_WIRE_MATCH}
+SELECT p.ticker, a.published, a.title, a.source, a.url, a.article_id
+FROM phr p JOIN art a ON len(p.pt) > 0 AND list_has_all(a.at, p.pt)
+WHERE a.title IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_news s WHERE s.ticker = p.ticker AND s.title = a.title)
+QUALIFY row_number() OVER (PARTITION BY p.ticker, a.title ORDER BY a.published, a.article_id) = 1"""
+
+MATCH_NEWS_TO_TICKERS_SQL = f"""{_NEWS_MARK},{_WIRE_MATCH}
 SELECT p.ticker, a.article_id, a.published, a.title
 FROM phr p JOIN news_window w USING (ticker) JOIN art a
   ON len(p.pt) > 0 AND list_has_all(a.at, p.pt) AND CAST(timezone('UTC', a.published) AS DATE) >= w.start_date"""
@@ -576,8 +585,30 @@ j AS (SELECT o.ticker, o.date, o.target AS stored_target, t.target AS fresh_targ
       FROM old_training o JOIN training t ON o.ticker = t.ticker AND o.date = t.date)
 SELECT * FROM j WHERE n_changed > 0"""
 
+REBUILD_FEATURES_SQL = f"""{FULL_CHAIN},{_before_cut_training().replace(TYPED_LANDINGS_CTE + ',', '', 1)}
+SELECT coalesce(t.ticker, o.ticker) AS ticker, coalesce(t.date, o.date) AS date,
+       CASE WHEN o.ticker IS NULL THEN 'added' WHEN t.ticker IS NULL THEN 'removed' ELSE 'changed' END AS action,
+       o.target AS stored_target, {", ".join("t." + c for c in FEATURE_COLUMNS.split(", "))}, t.target
+FROM old_training o FULL JOIN training t ON o.ticker = t.ticker AND o.date = t.date
+WHERE o.ticker IS NULL OR t.ticker IS NULL OR {_CHANGED} > 0"""
+
+GRADE_PAST_PREDICTIONS_SQL = f"""{FULL_CHAIN},
+outcomes AS (SELECT ticker, date, fetched_at, close, lead(close) OVER (PARTITION BY ticker ORDER BY date) AS next_close
+             FROM stored_prices),
+usable AS (SELECT f.ticker, f.date, n.fetched_at, CASE WHEN 1 - f.stochastic / 100 > 0.5 THEN 'up' ELSE 'down' END AS direction,
+                  CASE WHEN n.next_close > n.close THEN 'up' WHEN n.next_close <= n.close THEN 'down' END AS outcome
+           FROM features f JOIN outcomes n ON f.ticker = n.ticker AND f.date = n.date
+           WHERE {" AND ".join(f"f.{c} IS NOT NULL" for c in FEATURE_COLUMNS.split(", ") if c != "sentiment_score")}),
+asked AS (SELECT *, row_number() OVER () AS n FROM score_requests)
+SELECT r.request_id, r.ticker, u.date AS feature_date, u.direction, u.outcome, u.direction = u.outcome AS correct
+FROM asked r LEFT JOIN usable u ON u.ticker = r.ticker AND u.fetched_at <= r.requested_at
+QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY u.date DESC NULLS LAST) = 1"""
+
 # Query name -> reference statement.
 BY_QUERY = {
+    "backfill_news_from_wire": BACKFILL_NEWS_FROM_WIRE_SQL,
+    "grade_past_predictions": GRADE_PAST_PREDICTIONS_SQL,
+    "rebuild_features": REBUILD_FEATURES_SQL,
     "ingest_price_bars": INGEST_PRICE_BARS_SQL,
     "conform_price_rows": CONFORM_PRICE_ROWS_SQL,
     "append_prices": APPEND_PRICES_SQL,

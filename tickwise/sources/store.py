@@ -40,9 +40,12 @@ class StoredTable:
     schema: T.StructType
     keys: tuple[str, ...]
 
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
     def create_if_absent(self) -> "StoredTable":
         """Create the typed, empty table when the folder does not exist yet."""
-        if not _exists(self.spark, self.path):
+        if not self.exists():
             empty = self.spark.createDataFrame([], self._with_batch())
             empty.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(self.path)
         return self

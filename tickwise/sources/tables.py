@@ -136,6 +136,11 @@ NEWS_REJECTS = T.StructType(
     ]
 )
 
+# Folder of each version of the stored features; the highest version is the one in use.
+FEATURE_VERSIONS = T.StructType(
+    [T.StructField("version", T.LongType(), False), T.StructField("folder", T.StringType(), False)]
+)
+
 RUNS = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
