@@ -353,12 +353,19 @@ def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.complete_rows(_feature_rows(spark, folder))
 
 
-def _features_stored_before_cut(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete feature rows built only from what was fetched before the store cut."""
-    before_p, _ = prices.split_landings(_landings(spark, folder), STORE_CUT)
-    before_n, _ = news.split_responses(_responses(spark, folder), STORE_CUT)
-    return dataset.complete_rows(
-        dataset.feature_rows(prices.first_valid_arrivals(before_p), news.first_arrivals(before_n))
+def _features_before_and_after(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Complete feature rows from what was fetched before the store cut, and from everything.
+
+    The landings are parsed and deduplicated once: the first arrival of a key is
+    also its first before the cut, when it came before the cut at all.
+    """
+    bars = materialize(prices.first_valid_arrivals(_landings(spark, folder), keep_arrival=True))
+    headlines = materialize(news.first_arrivals(_responses(spark, folder), keep_arrival=True))
+    old_bars, _ = prices.split_landings(bars, STORE_CUT)
+    old_headlines, _ = news.split_responses(headlines, STORE_CUT)
+    return (
+        dataset.complete_rows(dataset.feature_rows(old_bars, old_headlines)),
+        dataset.complete_rows(dataset.feature_rows(bars, headlines)),
     )
 
 
@@ -376,7 +383,7 @@ def drift_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset.stale_feature_rows(_features_stored_before_cut(spark, folder), _stored_features(spark, folder))
+    return dataset.stale_feature_rows(*_features_before_and_after(spark, folder))
 
 
 # --- serving with the stand-in classifier -------------------------------------------------
@@ -486,17 +493,17 @@ def ingest_news_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh feature rows whose key is absent from the features stored before the store cut."""
-    stored = _features_stored_before_cut(spark, folder)
-    fresh = _stored_features(spark, folder)
+    stored, fresh = _features_before_and_after(spark, folder)
     table = _fresh_store(spark, "append-features").features
     return _appended(table, stored, fresh).select(*dataset.FEATURE_ROW_COLUMNS)
 
 
 def rebuild_features(spark: SparkSession, folder: str) -> DataFrame:
     """Store the features known at the store cut, replace them by a fresh build, and return what changed."""
+    stored, fresh = _features_before_and_after(spark, folder)
     store = _fresh_store(spark, "rebuild-features")
-    store.features.append_new(_features_stored_before_cut(spark, folder))
-    return jobs.rebuild_features(store, _stored_features(spark, folder))
+    store.features.append_new(stored)
+    return jobs.rebuild_features(store, fresh)
 
 
 # --- the direction model -------------------------------------------------------------------
