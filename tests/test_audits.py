@@ -107,3 +107,19 @@ def test_requests_are_graded_with_what_was_known(spark):
         7: nothing,
     }
     assert serving.grade_past_predictions(requests.where("false"), bars).count() == 0
+
+
+def test_bars_without_a_next_close_can_be_left_unlabelled(spark):
+    closes = [1.0, 2.0, None, 1.0]
+    bars = spark.createDataFrame(
+        [("A", dt.date(2024, 1, i + 1), 1.0, 1.0, 1.0, c, 1.0) for i, c in enumerate(closes)],
+        "ticker string, date date, open double, high double, low double, close double, volume double",
+    )
+    scored = spark.createDataFrame([], "ticker string, title string, date date, signed_score double")
+
+    def labels(**options):
+        rows = dataset.feature_rows(bars, None, scored, **options)
+        return [r.target for r in rows.orderBy("date").collect()]
+
+    assert labels() == [1, 0, 0, 0]
+    assert labels(known_outcomes_only=True) == [1, None, 0, None]

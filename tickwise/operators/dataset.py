@@ -15,18 +15,25 @@ TRAIN_SHARE = 0.8
 FEATURE_ROW_COLUMNS = ("ticker", "date") + FEATURES + ("target",)
 
 
-def feature_rows(bars: DataFrame, news: DataFrame, scored: DataFrame | None = None) -> DataFrame:
+def feature_rows(
+    bars: DataFrame, news: DataFrame, scored: DataFrame | None = None, known_outcomes_only: bool = False
+) -> DataFrame:
     """Ten features and the next-day label for every stored bar.
 
     Daily sentiment is joined to the bars *before* the windows: both sides are
     then clustered on (ticker, date) by their own aggregations, so the join
     needs no extra exchange, and the windows shuffle the joined bars once by
     ticker.  The label is computed on the full series, before any cleaning.
+    A bar without a next close is labelled 0, or NULL with ``known_outcomes_only``,
+    which keeps it out of the training set.
     """
     scored = score_headlines(news) if scored is None else scored
     daily = daily_sentiment(scored)
     with_sent = join_sentiment(as_doubles(bars), daily)
     feats = technical_features(with_sent, keep=("sentiment_score",), target=True)
+    if known_outcomes_only:
+        following = F.lead("close").over(Window.partitionBy("ticker").orderBy("date"))
+        feats = feats.withColumn("target", F.when(following.isNotNull(), F.col("target")))
     return feats.select(*FEATURE_ROW_COLUMNS)
 
 

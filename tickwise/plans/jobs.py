@@ -116,9 +116,13 @@ def ingest_news_batch(store: Store, responses: DataFrame, batch_id: int | None =
     return store.news.append_new(news.first_arrivals_of(rows), batch_id)
 
 
-def build_training_set(store: Store) -> DataFrame:
-    """Fresh training set from the stored prices and news, checkpointed to cut lineage."""
-    clean = materialize(dataset.complete_rows(dataset.feature_rows(store.prices.read(), store.news.read())))
+def build_training_set(store: Store, known_outcomes_only: bool = False) -> DataFrame:
+    """Fresh training set from the stored prices and news, checkpointed to cut lineage.
+
+    ``known_outcomes_only`` leaves out bars whose next close is unknown.
+    """
+    rows = dataset.feature_rows(store.prices.read(), store.news.read(), known_outcomes_only=known_outcomes_only)
+    clean = materialize(dataset.complete_rows(rows))
     return materialize(dataset.chrono_split(clean))
 
 
