@@ -6,10 +6,11 @@ fall back into step, so their walks agree in most places.  Sampling a few places
 therefore gives a locality-sensitive hash for edit distance.  Samples are repeated as often as
 the target recall needs.
 
-Item-sized windows of the documents are hashed this way.  A passage within the
-allowed number of edits keeps an unbroken run of the item, so windows are laid
-where 16 bytes of text equal 16 bytes of an item, aligned as in the item.  A window
-that matches in any sample is then checked by its exact edit distance.
+Item-sized windows of the documents are hashed this way.  An item with ``k`` allowed
+edits is cut into ``k // 2 + 1`` pairs of pieces, so every passage within the limit has a
+pair with one edit at most, and one piece of that pair is unbroken.  Windows are laid
+wherever a pair occurs like this, aligned as in the item.  A window that matches in any
+sample is then checked by its exact edit distance.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ RECALL = 0.99
 AGREEMENT = 0.5
 PLACES = 4
 WALKS = 4
-RUN = 16
+SHORT = 16
 ITEM_BYTES = 1 << 22
-SLICE = 1 << 20
-STRETCH = 3
+SLICE = 1 << 16
+STRETCH = 2
 _SPACES = b"\t\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + _SPACES, bytes(range(97, 123)) + b" " * len(_SPACES))
 
@@ -45,25 +46,35 @@ def folded(text: str | None) -> bytes:
 
 
 def n_samples() -> int:
-    """Repetitions that reach the target recall at the edit limit."""
+    """Repetitions in each walk that reach the target recall at the edit limit, if the walk stays in step."""
     return math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**PLACES))
 
 
-@lru_cache(maxsize=WALKS)
+def edit_limit(size: int) -> int:
+    """Edits allowed in a passage that holds an item of ``size`` bytes."""
+    return size * MAX_EDITS_PERCENT // 100
+
+
+def piece_size(size: int) -> int:
+    """Length of the pieces of an item of ``size`` bytes."""
+    return size // (edit_limit(size) // 2 + 1) // 2
+
+
+@lru_cache(maxsize=4 * WALKS)
 def _moves(width: int, seed: int) -> np.ndarray:
-    """Whether the walk moves on, for each step and character it reads."""
-    return np.random.default_rng(seed).integers(0, 2, (STRETCH * width, 256)).astype(np.int64)
+    """Whether the walk moves on, for each step and character it reads; a greater width only adds steps."""
+    return np.random.default_rng(seed).integers(0, 2, (STRETCH * width, 256)).astype(np.uint8)
 
 
 def walks(strings: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embeddings of the rows of ``strings``, three times their width; ended strings write 0."""
+    """CGK embeddings of the rows of ``strings``, twice as long; ended strings write 0."""
     n, width = strings.shape
-    move = _moves(width, seed)
+    move = _moves(1 << width.bit_length(), seed)
     padded = np.concatenate([strings, np.zeros((n, 1), np.uint8)], 1).ravel()
     at = np.arange(n) * (width + 1)
     end = at + lengths
     out = np.zeros((STRETCH * width, n), np.uint8)
-    for step in range(STRETCH * width):
+    for step in range(STRETCH * int(lengths.max(initial=0))):
         here = padded[at]
         here[at >= end] = 0
         out[step] = here
@@ -93,29 +104,38 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
 
 
 class Benchmark:
-    """An index of benchmark items: their 16-byte runs, and the sampled places of their walks."""
+    """An index of benchmark items: their pieces, and the sampled places of their walks."""
 
     def __init__(self, items: list[tuple[object, bytes]]) -> None:
-        self.short = [item for item in items if 0 < len(item[1]) < RUN]
-        items = [item for item in items if len(item[1]) >= RUN]
+        self.short = [item for item in items if 0 < len(item[1]) < SHORT]
+        items = [item for item in items if len(item[1]) >= SHORT]
         self.ids = [i for i, _ in items]
         self.texts = [text for _, text in items]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        runs = [_runs(np.frombuffer(text + bytes(8), np.uint8)) for text in self.texts] or [np.empty(0, np.uint64)]
-        order = np.argsort(runs := np.concatenate(runs), kind="stable")
-        counts = self.sizes - RUN + 1
-        self.runs = runs[order]
-        self.run_item = np.repeat(np.arange(len(items)), counts)[order]
-        self.run_offset = (np.arange(len(runs)) - np.repeat(np.cumsum(counts) - counts, counts))[order]
-        self.sieve = np.zeros(1 << 22, bool)
-        self.sieve[self.runs >> np.uint64(42)] = True
+        self.pieces = [self._pieces(length) for length in sorted({piece_size(len(t)) for t in self.texts})]
         self.width = int(self.sizes.max(initial=1))
-        strings = np.zeros((len(items), self.width), np.uint8)
-        for row, text in zip(strings, self.texts, strict=True):
+        self.strings = np.zeros((len(items), self.width), np.uint8)
+        for row, text in zip(self.strings, self.texts, strict=True):
             row[: len(text)] = np.frombuffer(text, np.uint8)
         rng = np.random.default_rng(23)
-        self.places = rng.random((WALKS, -(-n_samples() // WALKS), PLACES))
-        self.signs = [self._signs(strings, self.sizes, walk) for walk in range(WALKS)]
+        self.places = rng.random((WALKS, n_samples(), PLACES))
+        self.signs = [self._signs(self.strings, self.sizes, walk) for walk in range(WALKS)]
+
+    def _pieces(self, length: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """Length, sorted runs, their (item, offset, side of the other piece) and sieve of all pieces of ``length``."""
+        runs, entries = [], []
+        for i, text in enumerate(self.texts):
+            if piece_size(len(text)) == length:
+                n = edit_limit(len(text)) // 2 + 1
+                left = np.arange(n) * len(text) // n
+                at = np.concatenate([left, left + length])
+                runs.append(_runs(text, length)[at])
+                entries.append(np.stack([np.full(2 * n, i), at, np.repeat([1, -1], n)]))
+        order = np.argsort(run := np.concatenate(runs), kind="stable")
+        # Small enough to stay in a processor's cache when there are few items.
+        sieve = np.zeros(1 << (32 * len(run)).bit_length(), bool)
+        sieve[_slots(run, sieve)] = True
+        return length, run[order], np.concatenate(entries, 1)[:, order], sieve
 
     def _signs(self, strings: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
         """Characters at the sampled places of one walk, [string, sample, place]."""
@@ -123,43 +143,53 @@ class Benchmark:
         at = (self.places[walk][None] * (2 * lengths)[:, None, None]).astype(np.int64)
         return embedded[at, np.arange(len(strings))[:, None, None]]
 
-    def windows(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of the item-sized windows that align with an unbroken run of the item."""
-        items, starts = [], []
-        for base in range(0, len(text) - RUN + 1, SLICE):
-            part = np.frombuffer(text[base : base + SLICE + RUN - 1] + bytes(8), np.uint8)
-            runs = _runs(part)
-            hit = np.flatnonzero(self.sieve[runs >> np.uint64(42)])
-            low, high = (np.searchsorted(self.runs, runs[hit], side) for side in ("left", "right"))
-            n = high - low
-            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            items.append(self.run_item[entry])
-            starts.append(np.repeat(hit, n) + base - self.run_offset[entry])
-        if not items:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        pairs = np.unique(np.stack([np.concatenate(items), np.concatenate(starts)]), axis=1)
-        return pairs[0], pairs[1]
+    def windows(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, start, place of the piece) of the item-sized windows that align with a piece of the item."""
+        found = [np.empty((3, 0), np.int64)]
+        body = np.frombuffer(text, np.uint8)
+        for length, known, entries, sieve in self.pieces:
+            for base in range(0, len(text) - length + 1, SLICE):
+                runs = _runs(text[base : base + SLICE + length - 1], length)
+                hit = np.flatnonzero(sieve.take(_slots(runs, sieve)))
+                low, high = (np.searchsorted(known, runs[hit], side) for side in ("left", "right"))
+                n = high - low
+                item, offset, side = entries[:, np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                place = np.repeat(hit, n) + base
+                # The other piece of the pair, read away from this one.
+                away = np.where(side > 0, length, -1)[:, None] + side[:, None] * np.arange(length + 1)
+                other = self.strings[item[:, None], (offset[:, None] + away)[:, :-1]]
+                near = _one_edit(other, body[np.clip(place[:, None] + away, 0, len(body) - 1)])
+                found.append(np.stack([item, place - offset, place])[:, near])
+        items, starts, places = np.concatenate(found, 1)
+        return items, starts, places
 
     def search(self, texts: list[bytes]) -> list[tuple[int, object, int, int, int]]:
         """(text, item id, start, end, edits) of the best match of each item in each text."""
         joined = b"\0".join(texts)
         begin = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-        item, start = self.windows(joined)
+        item, start, place = self.windows(joined)
+        of = np.searchsorted(begin, place, "right") - 1
+        # Each window once, and windows of like size together.
+        order = np.lexsort((of, start, item, self.sizes[item]))
+        item, start, of = item[order], start[order], of[order]
+        new = np.ones(len(item), bool)
+        new[1:] = (np.diff(item) != 0) | (np.diff(start) != 0) | (np.diff(of) != 0)
+        item, start, of = item[new], start[new], of[new]
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         size = self.sizes[item]
-        of = np.searchsorted(begin, start + size // 2, "right") - 1
         body = np.frombuffer(joined, np.uint8)
         for i in range(0, len(item), 4096):
             part = slice(i, i + 4096)
-            inside = start[part, None] + np.arange(self.width)
+            inside = start[part, None] + np.arange(size[part].max())
             strings = body[np.clip(inside, 0, len(body) - 1)]
             alike = np.zeros(len(strings), bool)
             for walk in range(WALKS):
-                signs = self._signs(strings, size[part], walk)
-                alike |= (signs == self.signs[walk][item[part]]).all(2).any(1)
+                rest = np.flatnonzero(~alike)
+                signs = self._signs(strings[rest], size[part][rest], walk)
+                alike[rest] = (signs == self.signs[walk][item[part][rest]]).all(2).any(1)
             for k in np.flatnonzero(alike) + i:
-                which, where, row = int(item[k]), int(start[k]), int(max(of[k], 0))
-                limit = len(self.texts[which]) * MAX_EDITS_PERCENT // 100
+                which, where, row = int(item[k]), int(start[k]), int(of[k])
+                limit = edit_limit(len(self.texts[which]))
                 known = found.get((row, which))
                 if known and known[0] == 0:
                     continue
@@ -175,10 +205,32 @@ class Benchmark:
         return out
 
 
-def _runs(body: np.ndarray) -> np.ndarray:
-    """A well-mixed number for every 16-byte run of ``body``, which ends in 8 spare bytes."""
-    words = np.ndarray(len(body) - 15, np.uint64, body.tobytes(), strides=(1,)).copy()
-    return (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)) if len(words) > 8 else words[:0]
+def _one_edit(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each row of ``items`` is within one edit of the start of its row of ``texts``, which is one longer."""
+    n, length = items.shape
+    same, longer = items == texts[:, :-1], items == texts[:, 1:]
+    shorter = np.ones((n, length), bool)
+    shorter[:, :-1] = items[:, 1:] == texts[:, : length - 1]
+    before = np.ones((n, length), bool)
+    before[:, 1:] = np.logical_and.accumulate(same, 1)[:, :-1]
+    rest = np.logical_and.accumulate(np.stack([longer, shorter])[:, :, ::-1], 2)[:, :, ::-1]
+    return ((~same).sum(1) <= 1) | (before & rest.any(0)).any(1)
+
+
+def _runs(text: bytes, length: int) -> np.ndarray:
+    """A well-mixed number for every run of ``length`` bytes, 16 at most."""
+    n = max(0, len(text) - length + 1)
+    words = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    first = words[:n] & np.uint64((1 << 8 * min(length, 8)) - 1)
+    mixed = first * np.uint64(0x9E3779B97F4A7C15)
+    if length > 8:
+        mixed ^= words[length - 8 : length - 8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed
+
+
+def _slots(runs: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """Place of each run in the sieve, by its top bits."""
+    return (runs >> np.uint64(65 - len(sieve).bit_length())).view(np.int64)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> DataFrame:
