@@ -31,7 +31,7 @@ RECALL = 0.99
 #: Share of places in which the walks of two strings at the edit limit are taken to agree.
 AGREEMENT = 0.5
 PLACES = 4
-WALKS = 4
+WALKS = 12
 SHORT = 16
 ITEM_BYTES = 1 << 22
 SLICE = 1 << 16
