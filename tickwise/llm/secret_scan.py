@@ -60,9 +60,14 @@ def located(text: str, pattern: str, group: int) -> Column:
 def training_samples(docs: DataFrame) -> DataFrame:
     """Labelled strings (value, is_random).
 
-    Ordinary ones are the long identifiers of the documents made of words.  For
-    each of them two random ones are made, the base64 and hexadecimal forms of its digest.
+    Ordinary ones are the long identifiers of the documents that look made of words.  For
+    each of them three random ones are made from its digest: the base64 and hexadecimal
+    forms, and 16 lower-case letters, which are plain or in groups of four joined by - or _.
     """
+    digest = F.base64(F.unhex(F.sha2("value", 256)))
+    letters = F.substring(F.regexp_replace(F.lower(digest), "[^a-z]", ""), 1, 16)
+    grouped = [F.regexp_replace(letters, "(.{4})(?=.)", f"$1{mark}") for mark in "-_"]
+    form = F.pmod(F.xxhash64("value"), F.lit(4))
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value")).where(
         F.col("value").rlike(ORDINARY)
     )
@@ -70,8 +75,12 @@ def training_samples(docs: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 F.struct("value", F.lit(False).alias("is_random")),
-                F.struct(F.base64(F.unhex(F.sha2("value", 256))).alias("value"), F.lit(True).alias("is_random")),
+                F.struct(digest.alias("value"), F.lit(True).alias("is_random")),
                 F.struct(F.sha2("value", 256).alias("value"), F.lit(True).alias("is_random")),
+                F.struct(
+                    F.when(form == 0, grouped[0]).when(form == 1, grouped[1]).otherwise(letters).alias("value"),
+                    F.lit(True).alias("is_random"),
+                ),
             )
         ).alias("s")
     ).select("s.*")
@@ -126,8 +135,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -
     kinds.append(
         F.expr(
             f"""transform(filter(
-              transform(filter(random, x -> not rlike({value}, '{ORDINARY}')),
-                        x -> named_struct('start', x.start, 'end', x.end, 'value', {value})),
+              transform(random, x -> named_struct('start', x.start, 'end', x.end, 'value', {value})),
               x -> {log_likelihood_ratio("x.value", ratios)} >= {margin}),
             x -> named_struct('start', x.start, 'rank', {len(PATTERNS)}, 'kind', 'random', 'end', x.end))"""
         )
