@@ -30,9 +30,13 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
-ORDINARY = r"^_*[A-Za-z]?[a-z]+(?:[_-][a-z]+)*$"
+#: What identifiers made of words, numbers and separators don't have: long numbers, and one or two letters
+#: between digits or changes of case.
+UNUSUAL = r"[0-9]{5}|[0-9][A-Za-z]{1,2}(?![A-Za-z])|[a-z][A-Z]{1,2}[a-z]?(?![A-Za-z])|[A-Z][a-z]{1,2}[A-Z]|[a-z][A-Z]{2}[a-z]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MARGIN = 12.0
+#: Part of each row of a model that is spread evenly over the alphabet.
+SMOOTHING = 0.01
 
 
 def located(text: str, pattern: str, group: int) -> Column:
@@ -69,7 +73,7 @@ def training_samples(docs: DataFrame) -> DataFrame:
     grouped = [F.regexp_replace(letters, "(.{4})(?=.)", f"$1{mark}") for mark in "-_"]
     form = F.pmod(F.xxhash64("value"), F.lit(4))
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value")).where(
-        F.col("value").rlike(ORDINARY)
+        F.col("value").rlike("[A-Za-z]{2}") & ~F.col("value").rlike(UNUSUAL)
     )
     return words.select(
         F.explode(
@@ -89,18 +93,22 @@ def training_samples(docs: DataFrame) -> DataFrame:
 def fit_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of neighbouring characters of the alphabet.
 
-    Counts start at one, so unseen pairs and an empty sample are defined.
+    A fixed part of each row is spread evenly, so unseen pairs are defined and the
+    ratios depend on the shares of the pairs, not on the size of the sample.
     """
     pairs = samples.select(
         "is_random", F.explode(F.expr("transform(sequence(1, char_length(value) - 1), i -> substring(value, i, 2))")).alias("pair")
     )
     n = len(ALPHABET)
-    counts = {label: [[1.0] * n for _ in range(n)] for label in (False, True)}
+    counts = {label: [[0] * n for _ in range(n)] for label in (False, True)}
     for row in pairs.groupBy("is_random", "pair").count().collect():
         a, b = (ALPHABET.find(c) for c in row["pair"])
         if a >= 0 and b >= 0:
             counts[row["is_random"]][a][b] += row["count"]
-    share = {label: [[c / sum(row) for c in row] for row in table] for label, table in counts.items()}
+    share = {
+        label: [[(1 - SMOOTHING) * (c / sum(row) if any(row) else 1 / n) + SMOOTHING / n for c in row] for row in table]
+        for label, table in counts.items()
+    }
     return [math.log(share[True][a][b] / share[False][a][b]) for a in range(n) for b in range(n)]
 
 
