@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import block_naming, decontamination, jaccard_join, personal_data, piece_encoding, quality, secret_scan, sharding, suffix_repeats
+from tickwise.llm import (
+    block_naming,
+    decontamination,
+    fill_in_middle,
+    jaccard_join,
+    periodic_runs,
+    personal_data,
+    piece_encoding,
+    quality,
+    quality_rules,
+    secret_scan,
+    sharding,
+    suffix_repeats,
+)
 
 N_SHARDS = 24
 
@@ -107,3 +120,41 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item that it holds; clean documents have none."""
     return decontamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle.fill_in_middle(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored().cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def longest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic stretches of each document, the longest one, and digests of all and of the text without their copies."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain counts of every document, whether it fails on them, and whether its wording lets it stay."""
+    judged = quality_rules.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
