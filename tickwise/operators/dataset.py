@@ -49,6 +49,34 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(all_present(FEATURES + ("target",))).select(*FEATURE_ROW_COLUMNS)
 
 
+def open_rows(features: DataFrame) -> DataFrame:
+    """Rows with all ten features whose outcome is not known yet."""
+    return features.where(all_present(FEATURES) & F.col("target").isNull()).select(*FEATURE_ROW_COLUMNS)
+
+
+def horizon_labels(bars: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
+    """For each bar and horizon h, whether the close h bars later is strictly higher (``up_<h>``).
+
+    It is NULL when that bar doesn't exist yet or has no close, and 0 when only the bar's own close is missing.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    later = {h: F.lead("close", h).over(by_date) for h in horizons}
+    labels = [F.when(c.isNotNull(), F.when(c > F.col("close"), 1).otherwise(0)).alias(f"up_{h}") for h, c in later.items()]
+    return bars.select("ticker", "date", *labels)
+
+
+def fold_dates(clean: DataFrame, n_folds: int = 5) -> list:
+    """The dates at 0-based indexes floor(k n / n_folds) of the sorted distinct clean dates, for k from 1."""
+    dates = clean.select("date").distinct()
+    ranked = dates.withColumns(
+        {"_idx": F.row_number().over(Window.orderBy("date")) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy())}
+    )
+    cuts = ranked.where(F.array_contains(F.transform(F.sequence(F.lit(1), F.lit(n_folds - 1)), lambda k: F.floor(k * F.col("_n") / n_folds)), F.col("_idx").cast("long")))
+    by_index = {r["_idx"]: (r["date"], r["_n"]) for r in cuts.collect()}
+    n = next(iter(by_index.values()))[1] if by_index else 0
+    return [by_index[k * n // n_folds][0] for k in range(1, n_folds)] if n else []
+
+
 def split_cutoff(clean: DataFrame) -> DataFrame:
     """The date at 0-based index floor(0.8 n) of the sorted distinct clean dates.
 

@@ -133,8 +133,11 @@ def ema_block_rows(spans: tuple[int, ...]) -> int:
     return b
 
 
-def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
-    """Add one adjusted EMA column per ``{name: span}`` over ``value``."""
+def with_emas(df: DataFrame, value: str, spans: dict[str, int], sums: bool = False) -> DataFrame:
+    """Add one adjusted EMA column per ``{name: span}`` over ``value``.
+
+    With ``sums`` also the weighted sum and the weight behind it, as ``<name>_sum`` and ``<name>_weight``.
+    """
     block = ema_block_rows(tuple(spans.values()))
     pos = F.row_number().over(series()) - 1
     out = df.withColumn("_ema_pos", pos)
@@ -153,7 +156,7 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
     temp = ["_ema_pos", "_ema_blk", "_ema_j"]
     # All spans share one sort by (ticker, block, date) for the in-block sums,
     # then one sort by (ticker, date) for the carries.
-    local, raw = {}, {}
+    local, raw, totals = {}, {}, {}
     for name, span in spans.items():
         q = (span - 1) / (span + 1)
         qj = F.pow(F.lit(q), j)
@@ -169,19 +172,19 @@ def with_emas(df: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
         num = nl + F.coalesce(carry * prev_num, F.lit(0.0))
         den = dl + F.coalesce(carry * prev_den, F.lit(0.0))
         raw[f"_{name}_raw"] = F.when(x.isNotNull() & (den > 0), num / den)
-    out = out.withColumns(raw)
+        if sums:
+            totals |= {f"{name}_sum": num, f"{name}_weight": den}
+    out = out.withColumns(raw | totals)
     out = out.withColumns({name: F.last(F.col(f"_{name}_raw"), ignorenulls=True).over(running()) for name in spans})
     temp += list(local) + list(raw)
     return out.drop(*temp)
 
 
-def technical_features(bars: DataFrame, keep: tuple[str, ...] = (), target: bool = False) -> DataFrame:
-    """All nine price features per (ticker, date), in one pass over the stored bars.
+EMA_SPANS = {"ema_12": 12, "ema_26": 26}
 
-    ``bars`` holds ticker, date, high, low, close and volume as DOUBLE; columns
-    named in ``keep`` pass through, and ``target`` adds the next-day label
-    computed on the same full series.  No row is dropped and nothing is filled.
-    """
+
+def rolling_features(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The price features that look back at most 21 bars: all but macd."""
     close = F.col("close")
     out = with_changes(
         bars.select("ticker", "date", "high", "low", "close", "volume", *keep),
@@ -194,10 +197,21 @@ def technical_features(bars: DataFrame, keep: tuple[str, ...] = (), target: bool
         rsi(F.col("_delta")).alias("rsi"),
         stochastic(close, F.col("high"), F.col("low")).alias("stochastic"),
     )
-    out = out.withColumns(
+    return out.withColumns(
         {"ma_ratio": div(F.col("ma_7"), F.col("ma_21")), "volatility_7": volatility(F.col("daily_return"))}
     )
-    out = with_emas(out, "close", {"ema_12": 12, "ema_26": 26})
+
+
+def technical_features(bars: DataFrame, keep: tuple[str, ...] = (), target: bool = False) -> DataFrame:
+    """All nine price features per (ticker, date), in one pass over the stored bars.
+
+    ``bars`` holds ticker, date, high, low, close and volume as DOUBLE; columns
+    named in ``keep`` pass through, and ``target`` adds the next-day label
+    computed on the same full series.  No row is dropped and nothing is filled.
+    """
+    close = F.col("close")
+    out = rolling_features(bars, keep)
+    out = with_emas(out, "close", EMA_SPANS)
     out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     if target:
         out = out.withColumn("target", next_day_target(close))

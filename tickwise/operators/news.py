@@ -38,8 +38,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     status = F.col("_p.status")
     articles = F.col("_p.articles")
-    # Inside brackets an object is an array of one, and text after it makes the array invalid or longer.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    # Inside brackets an object is an array of one, and as a field's value it leaves the outer object valid.
+    # Text after it breaks one or the other, whatever bracket it starts with.
+    alone = (F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"a":'), F.col("payload"), F.lit("}"))
+    ).isNotNull()
     # Only a payload without a status needs the object check.
     not_object = (
         F.col("_p").isNull()

@@ -30,20 +30,22 @@ def prepare_headlines(news: DataFrame) -> DataFrame:
     )
 
 
+#: Version of the word-list scorer, under which its scores are kept.
+WORD_LIST_SCORER = "word-list-1"
+
+
+def with_scores(titles: DataFrame) -> DataFrame:
+    """Add label, score and signed score of each ``title``, by the word-list scorer over its first 512 characters."""
+    text = code_point_prefix(F.col("title"), scoring.TITLE_CHARS)
+    label, score = scoring.label_of(F.col("_m")), scoring.score_of(F.col("_m"))
+    scored = titles.withColumn("_m", scoring.word_balance(scoring.word_tokens(text)))
+    return scored.withColumns({"label": label, "score": score, "signed_score": scoring.signed(label, score)}).drop("_m")
+
+
 def score_headlines(news: DataFrame) -> DataFrame:
     """Label, score and signed score of every stored headline with the word-list scorer."""
-    prepared = prepare_headlines(news)
-    m = scoring.word_balance(scoring.word_tokens(F.col("title_512")))
-    scored = prepared.withColumn("_m", m)
-    label = scoring.label_of(F.col("_m"))
-    score = scoring.score_of(F.col("_m"))
-    return scored.select(
-        "ticker",
-        "title",
-        "date",
-        label.alias("label"),
-        score.alias("score"),
-        scoring.signed(label, score).alias("signed_score"),
+    return with_scores(prepare_headlines(news).drop("title_512")).select(
+        "ticker", "title", "date", "label", "score", "signed_score"
     )
 
 

@@ -506,6 +506,38 @@ def rebuild_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rebuild_features(store, fresh)
 
 
+def _store_at_cut(spark: SparkSession, folder: str, name: str) -> tuple[jobs.Store, DataFrame, DataFrame]:
+    """A store of the bars and headlines known at the store cut, and those that arrived since (repeats included)."""
+    store = _fresh_store(spark, name)
+    old_bars, bars = prices.split_landings(_landings(spark, folder), STORE_CUT)
+    old_responses, responses = news.split_responses(_responses(spark, folder), STORE_CUT)
+    store.prices.append_new(prices.first_valid_arrivals(old_bars))
+    store.news.append_new(news.first_arrivals(old_responses))
+    return store, prices.first_valid_arrivals(bars), news.first_arrivals(responses)
+
+
+def score_new_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the titles known at the store cut, then only the unseen ones of the headlines added since."""
+    store, _, headlines = _store_at_cut(spark, folder, "score-store")
+    jobs.score_new_titles(store, store.news.read())
+    return jobs.score_new_titles(store, store.news.absent(headlines))
+
+
+def extend_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each ticker's state at the store cut, and extend its price features by the bars landed since."""
+    before, after = prices.split_landings(_landings(spark, folder), STORE_CUT)
+    store = _fresh_store(spark, "extend-features")
+    jobs.extend_price_features(store, prices.first_valid_arrivals(before))
+    return jobs.extend_price_features(store, prices.first_valid_arrivals(after))
+
+
+def repair_affected_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build features at the store cut, then repair those of the tickers with bars or headlines added since."""
+    store, bars, headlines = _store_at_cut(spark, folder, "repair-features")
+    store.features.append_new(dataset.complete_rows(dataset.feature_rows(store.prices.read(), store.news.read())))
+    return jobs.repair_affected_features(store, bars, headlines)
+
+
 # --- the direction model -------------------------------------------------------------------
 
 # Saved model per (application, folder, state of its files): fitted by the first
@@ -564,6 +596,30 @@ def retrain(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.retrain(store)
 
 
+def _full_store(spark: SparkSession, folder: str, name: str) -> jobs.Store:
+    store = _fresh_store(spark, name)
+    jobs.ingest_price_batch(store, _landings(spark, folder))
+    jobs.ingest_news_batch(store, _responses(spark, folder))
+    return store
+
+
+def forecast_open_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the bars whose next close is unknown, by a model fitted and tested on all others."""
+    return jobs.forecast_open_days(_full_store(spark, folder, "open-days"))
+
+
+def walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of models fitted at four successive dates, each on the period after it."""
+    return jobs.walk_forward_evaluation(materialize(_stored_features(spark, folder)))
+
+
+def multi_horizon_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's direction over the next bar, 7 bars and 21 bars."""
+    store = _full_store(spark, folder, "horizons")
+    training = materialize(jobs.build_training_set(store))
+    return jobs.multi_horizon_forecast(store, training, materialize(serving.latest_features(training)))
+
+
 # --- streams ---------------------------------------------------------------------------------
 
 

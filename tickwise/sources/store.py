@@ -6,17 +6,21 @@ add nothing.  Every append lands in its own ``batch=<id>`` partition and
 replaces that partition only; a retried batch therefore rewrites its own
 output instead of duplicating it, which keeps streaming micro-batches
 exactly-once.  One writer per table is assumed.
+
+A table with long text keys also stores a digest of each key.  New rows are then
+told from stored ones by these digests alone, so the stored texts are not even read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+DIGEST_COLUMN = "key_digest"
 # Streaming micro-batches write batch ids from here up; batch jobs stay below.
 STREAM_BATCH_BASE = 10**12
 # Each stream has a range of its own above that, for so many micro-batches.
@@ -39,6 +43,7 @@ class StoredTable:
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
+    by_digest: bool = False
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
@@ -51,12 +56,21 @@ class StoredTable:
         return self
 
     def _with_batch(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), False)])
+        digest = [T.StructField(DIGEST_COLUMN, T.BinaryType())] if self.by_digest else []
+        return T.StructType(list(self.schema.fields) + digest + [T.StructField(BATCH_COLUMN, T.LongType(), False)])
 
     def read(self, with_batch: bool = False) -> DataFrame:
-        df = self.spark.read.schema(self._with_batch()).parquet(self.path)
+        df = self._read().drop(DIGEST_COLUMN)
         return df if with_batch else df.drop(BATCH_COLUMN)
 
+    def _read(self) -> DataFrame:
+        return self.spark.read.schema(self._with_batch()).parquet(self.path)
+
+    def _digest(self) -> Column:
+        """The first 128 bits of the SHA-256 of the key, enough to tell any two keys apart."""
+        key = F.to_json(F.struct(*self.keys), {"ignoreNullFields": "false"})
+        return F.substring(F.unhex(F.sha2(key.cast("binary"), 256)), 1, 16)
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Project and cast to the stored schema; rows with a NULL key cannot be stored."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -66,25 +80,31 @@ class StoredTable:
             out = out.where(cond)
         return out
 
-    def new_rows(self, df: DataFrame, batch_id: int | None = None, within: tuple | None = None) -> DataFrame:
-        """Rows of df whose key is not stored yet (by batches other than batch_id).
-
-        ``within = (column, low, high)`` states that every key of df has its
-        ``column`` in [low, high]; the stored side is then read for that range
-        only, which Parquet statistics turn into skipped row groups.
-        """
-        stored = self.read(with_batch=True)
+    def absent(self, rows: DataFrame, batch_id: int | None = None, within: tuple | None = None) -> DataFrame:
+        """The given rows whose key is not stored yet (by batches other than batch_id)."""
+        stored = self._read()
         if batch_id is not None:
             stored = stored.where(F.col(BATCH_COLUMN) != batch_id)
+        if self.by_digest:
+            rows = rows.withColumn(DIGEST_COLUMN, self._digest())
+            return rows.join(stored.select(DIGEST_COLUMN), DIGEST_COLUMN, "left_anti").drop(DIGEST_COLUMN)
         if within is not None:
             col, low, high = within
             stored = stored.where(F.col(col).between(F.lit(low), F.lit(high)))
         stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in self.keys])
-        rows = self.conform(df)
         # Null-safe: a quarantine key may hold a NULL part (a whole-response reject).
         cond = [rows[k].eqNullSafe(stored[f"_stored_{k}"]) for k in self.keys]
         return rows.join(stored, cond, "left_anti")
 
+    def new_rows(self, df: DataFrame, batch_id: int | None = None, within: tuple | None = None) -> DataFrame:
+        """Rows of df, as they are stored, whose key is not stored yet (by batches other than batch_id).
+
+        ``within = (column, low, high)`` states that every key of df has its
+        ``column`` in [low, high]; the stored side is then read for that range
+        only, which Parquet statistics turn into skipped row groups.
+        """
+        return self.absent(self.conform(df), batch_id, within)
+
     def next_batch_id(self) -> int:
         """Next id for a batch job (streaming micro-batches use their own range)."""
         row = self.read(with_batch=True).where(F.col(BATCH_COLUMN) < STREAM_BATCH_BASE).agg(F.max(BATCH_COLUMN)).first()
@@ -107,6 +127,8 @@ class StoredTable:
         return self.write_batch(rows, batch_id)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> int:
+        if self.by_digest:
+            rows = rows.withColumn(DIGEST_COLUMN, self._digest())
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -136,6 +136,37 @@ NEWS_REJECTS = T.StructType(
     ]
 )
 
+WIDE_BAR_REJECTS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), False),
+        T.StructField("ticker", T.StringType(), False),
+        T.StructField("date", T.DateType(), False),
+        T.StructField("reject_reason", T.StringType()),
+    ]
+)
+
+# One score per title and version of the scorer, whatever the tickers that share the title.
+TITLE_SCORES = T.StructType(
+    [
+        T.StructField("title", T.StringType(), False),
+        T.StructField("scorer", T.StringType(), False),
+        T.StructField("label", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("signed_score", T.DoubleType()),
+    ]
+)
+
+# What a ticker's price features need of its past; the newest batch of a ticker is the one in use.
+_STATE_BARS = [("date", T.DateType())] + [(c, T.DoubleType()) for c in ("high", "low", "close", "volume")]
+INDICATOR_STATE = T.StructType(
+    [
+        T.StructField("ticker", T.StringType(), False),
+        T.StructField("last_date", T.DateType(), False),
+        T.StructField("bars", T.ArrayType(T.StructType([T.StructField(*f) for f in _STATE_BARS]))),
+    ]
+    + [T.StructField(f"{ema}{part}", T.DoubleType()) for ema in ("ema_12", "ema_26") for part in ("", "_sum", "_weight")]
+)
+
 # Folder of each version of the stored features; the highest version is the one in use.
 FEATURE_VERSIONS = T.StructType(
     [T.StructField("version", T.LongType(), False), T.StructField("folder", T.StringType(), False)]
