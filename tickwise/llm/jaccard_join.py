@@ -36,7 +36,8 @@ PERCENT = 80
 FREQUENT_FROM = 16
 FREQUENT_TOKENS = 1 << 20
 LONG_LIST = 64
-BLOCK_SETS = 2048
+#: Shingles that one task compares at a time, whatever the number of sets.
+BLOCK_SHINGLES = 1 << 20
 PART_BYTES = 1 << 20
 FILTER_BITS = 27
 SPACES = b" \t\n\x0b\x0c\r"
@@ -225,7 +226,7 @@ def _maybe_among(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, most_frequent: int = FREQUENT_TOKENS, block_sets: int = BLOCK_SETS
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, most_frequent: int = FREQUENT_TOKENS, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document row.
 
@@ -304,9 +305,10 @@ def near_duplicate_classes(
     )
     families = materialize(connected_components(pairs.select("a", "b")))
 
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
-    sources = described.groupBy("node").agg(F.first("doc_id").alias("id"), F.first("print").alias("p"))
-    members = families.join(sizes, "root").join(sources, "node")
+    sources = described.groupBy("node").agg(F.first("doc_id").alias("id"), F.first("print").alias("p"), F.first("n").alias("n"))
+    found = materialize(families.join(sources, "node"))
+    sizes = found.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    members = found.join(sizes, "root")
     block = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
     members = materialize(
         members.withColumn("block", block).select(
