@@ -29,8 +29,9 @@ from tickwise.llm.batches import sliced
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 250_000
-REMEMBERED_PAIRS = 150_000
+REMEMBERED_PAIRS = 300_000
 REMEMBERED_CHARS = 64
+NONE = float("-inf")
 
 
 class PieceEncoder:
@@ -54,76 +55,98 @@ class PieceEncoder:
         #: What a token adds to the text; a byte from 0x80 up depends on its neighbours and is not here.
         self.plain = [chr(self.bytes[i]) if i in self.bytes else piece for i, piece in enumerate(self.pieces)]
         self.high_bytes = {i for i, value in self.bytes.items() if value >= 0x80}
+        self.sizes = [len(piece) for piece in self.pieces]
         self.automaton = ahocorasick.Automaton()
-        reachable = {piece for piece in self.ids if self._merged(piece) == [piece]}
+        reachable = {piece for piece in self.ids if self._merged(piece, 0)}
         for piece in reachable:
-            self.automaton.add_word(piece, len(piece))
+            if len(piece) > 1:  # single characters match wherever they are
+                self.automaton.add_word(piece, self.ids[piece])
         self.automaton.make_automaton()
-        #: For each token the next shorter one that starts it.
-        self.shorter = {
-            piece: next(piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in reachable)
-            for piece in reachable
-            if len(piece) > 1
-        }
-        self.fits: dict[tuple[str, str], bool] = {}
+        #: For each token the next shorter one that starts it, or -1.
+        self.shorter = [-1] * len(self.pieces)
+        for piece in reachable:
+            self.shorter[self.ids[piece]] = next((self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in reachable), -1)
+        self.fits: dict[int, int] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge a short text by score, best pair first, leftmost among equals."""
+    def _merged(self, text: str, border: int) -> bool:
+        """Merge a text by score, best pair first, leftmost among equals.
+
+        True when it ends as one token, or as two that meet at ``border``.
+        """
+        score = self.scores.get
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        scores = [score(a + b, NONE) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores:
+            best = max(scores)
+            if best == NONE:
+                break
+            at = scores.index(best)
+            if at == border - 1:
+                return False
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _fit(self, pair: tuple[str, str]) -> bool:
-        """Whether two neighbouring tokens survive merging their joint text again."""
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NONE)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NONE)
+        return len(parts) == 1 + (border > 0)
+
+    def _fitting(self, last: int, token: int) -> int:
+        """The longest token, from ``token`` down, that survives merging its text with the one before it again; or -1."""
         if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
-        found = self.fits[pair] = self._merged(pair[0] + pair[1]) == list(pair)
-        return found
+        before = self.pieces[last]
+        tried = []
+        while token >= 0:
+            pair = last * len(self.pieces) + token
+            if pair in self.fits:
+                token = self.fits[pair]
+                break
+            tried.append(pair)
+            if self._merged(before + self.pieces[token], len(before)):
+                break
+            token = self.shorter[token]
+        self.fits.update(dict.fromkeys(tried, token))
+        return token
 
     def _known_run(self, run: str) -> list[int]:
         """Ids of a run whose characters are all in the vocabulary."""
-        longest = [0] * len(run)
-        for end, length in self.automaton.iter(run):
-            longest[end - length + 1] = length
-        fits, shorter = self.fits, self.shorter
+        sizes, shorter, fits, n = self.sizes, self.shorter, self.fits, len(self.pieces)
+        longest = list(map(self.ids.__getitem__, run))
+        for end, token in self.automaton.iter(run):
+            longest[end - sizes[token] + 1] = token
         failed = bytearray(len(run) // 8 + 1)
-        tokens: list[str] = []
-        at = 0
-        token = run[: longest[0]]
+        tokens: list[int] = []
+        at, token = 0, longest[0]
         while True:
-            while token is not None:
-                end = at + len(token)
-                if not failed[end >> 3] >> (end & 7) & 1:
-                    if not tokens:
+            while token >= 0:
+                if tokens:
+                    pair = tokens[-1] * n + token
+                    token = fits[pair] if pair in fits else self._fitting(tokens[-1], token)
+                    if token < 0:
                         break
-                    pair = (tokens[-1], token)
-                    if fits[pair] if pair in fits else self._fit(pair):
-                        break
-                token = shorter.get(token)
-            if token is None:
+                end = at + sizes[token]
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    break
+                token = shorter[token]
+            if token < 0:
                 failed[at >> 3] |= 1 << (at & 7)
                 last = tokens.pop()
-                at -= len(last)
-                token = shorter.get(last)
+                at -= sizes[last]
+                token = shorter[last]
                 continue
             tokens.append(token)
             if end == len(run):
-                return [self.ids[token] for token in tokens]
-            at = end
-            token = run[at : at + longest[at]]
+                return tokens
+            at, token = end, longest[end]
+
+    def forget(self) -> None:
+        """Drop the remembered words and pairs, so that an idle worker holds the vocabulary only."""
+        self.known, self.fits = {}, {}
 
     def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.known.get(word)
-        if ids is not None:
-            return ids
         out: list[int] = []
         start = 0
         for i, char in enumerate(word):
@@ -147,7 +170,8 @@ class PieceEncoder:
             return []
         out: list[int] = []
         for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            out += self._word(word)
+            ids = self.known.get(word)
+            out += self._word(word) if ids is None else ids
         return out
 
     def count(self, text: str) -> int:
@@ -205,27 +229,34 @@ def model_bytes(model_path: str) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text; null and empty texts have none.
 
-    Each input row gives one output row.  The vocabulary file is read where this
+    With ``decoded`` also the ``text`` that the ids decode to, as :func:`decode_documents` gives it.  Each input row gives one output row.  The vocabulary file is read where this
     is called and travels with the tasks.
     """
     model = model_bytes(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(model).encode
+        pieces = encoder(model)
         for batch in sliced(batches):
             flat: list[int] = []
-            ends = [0]
+            ends, texts = [0], []
             for text in batch.column("text").to_pylist():
-                flat += encode(text or "")
+                ids = pieces.encode(text or "")
+                flat += ids
                 ends.append(len(flat))
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
-            yield pa.record_batch([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+                if decoded:
+                    texts.append(pieces.decode(ids))
+            columns = {"doc_id": batch.column("doc_id")}
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
+            if decoded:
+                columns["text"] = pa.array(texts, pa.string())
+            yield pa.record_batch(list(columns.values()), names=list(columns))
+        pieces.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

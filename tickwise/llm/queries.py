@@ -46,8 +46,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     docs = _table(spark, folder, "documents")
-    encoded = piece_encoding.encode_documents(docs, vocabulary_path())
-    return piece_encoding.decode_documents(encoded, vocabulary_path()).select(
+    return piece_encoding.encode_documents(docs, vocabulary_path(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
