@@ -60,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    return piece_encoding.decode_documents(piece_encoding.encode_documents(docs, vocabulary_path()), vocabulary_path())
+    return piece_encoding.encode_documents(docs, vocabulary_path(), decoded=True)
 
 
 STAGES = [
