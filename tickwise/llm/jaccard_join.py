@@ -2,9 +2,9 @@
 
 Two similar sets, both in one fixed order, must share tokens near their front.
 So only prefixes are compared.  A prefix one token longer guarantees one more
-shared token.  Each document therefore lengthens its prefix by its expected
-number of chance matches, and past every token that many documents hold, and in
-return demands as many shared rare tokens before it is compared at all.
+shared token.  Each document therefore lengthens its prefix, the more the larger
+its set is, and past every token that many documents hold, and in return demands
+as many shared rare tokens before it is compared at all.
 
 A document made almost only of frequent tokens, such as a member of a large
 group of near copies, cannot do that.  Such documents are brought together by any token

@@ -4,8 +4,7 @@ Suffixes are compared as in a suffix array, by hashes of their prefixes.
 Polynomial prefix hashes give the hash of any substring at once, so a binary
 search over lengths finds how far two suffixes agree, and a mergesort orders
 suffixes in a logarithmic number of steps for each comparison.  Neighbours in
-that order that agree on 400 bytes are repeats; their bytes are then compared,
-so a hash collision cannot remove text.
+that order that agree on 400 bytes are repeats; their bytes are then compared.
 
 To sort suffixes on a cluster, only those that can be equal may meet.  Each
 400-byte string is filed under the 100-byte string inside it with the smallest
@@ -14,7 +13,8 @@ task sorts the suffixes of one anchor at a time, and a string whose anchor occur
 once is settled by a count.  Consecutive strings with one anchor travel as one
 stretch of text, and identical stretches are merged before text is moved.  An
 anchor with more than ``MOST_STRETCHES`` different stretches is dealt out by a
-digest of each string instead, so no task has to hold it.
+digest of each string instead, so no task has to hold it.  There, and where whole
+stretches are identical, equal 64-bit digests count as equal strings.
 """
 
 from __future__ import annotations
