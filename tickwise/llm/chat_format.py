@@ -2,11 +2,13 @@
 
 Each window holds the conversation's system turn, a limited stretch of the turns
 before it, and new turns for as long as the prefix sums of turn tokens stay
-within the budget.  Only new assistant turns count for the loss, so every
+within the budget.  Turns are counted as they are written, marks and escapes included.  Only new assistant turns count for the loss, so every
 assistant text is a target exactly once, however often it is repeated as history.
 
-A turn is written ``<|role|>text<|end|>``.  Inside texts ``<|`` gets a backslash,
-and runs of backslashes there one more, so any text can be read back unchanged.
+A turn is written ``<|role|>``, newline, text, ``<|end|>``, newline.  Inside texts
+``<|`` gets a backslash, and runs of backslashes there one more, so any text can be
+read back unchanged.  No token of the vocabulary crosses a newline, so the tokens of
+a window are those of its turns.
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickwise.llm.piece_encoding import encoder, model_bytes
+from tickwise.llm.piece_encoding import PieceEncoder, encoder, model_bytes
 
-TURN = re.compile(r"<\|(.*?)\|>(.*?)<\|end\|>", re.DOTALL)
+TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
+END = "<|end|>\n"
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
 WINDOWS = "conv_id {kind}, window long, text string, n_repeated int, loss array<struct<start: long, end: long>>"
@@ -44,6 +49,22 @@ def _read_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: {"p": "|", "l": "<"}.get(m[1], m[1]), role)
 
 
+def _head(role: str) -> str:
+    return f"<|{_write_role(role)}|>\n"
+
+
+@lru_cache(maxsize=1024)
+def _mark_tokens(encode: PieceEncoder, role: str) -> int:
+    """Tokens of a turn's head, less those that a leading newline adds when its text is counted."""
+    lead = encode.count("\n")  # only the first line of a text gets a space put before it
+    return max(encode.count(_head(role)), encode.count("\n" + _head(role)) - lead) - lead
+
+
+def turn_tokens(encode: PieceEncoder, role: str, text: str) -> int:
+    """Tokens that a turn takes up in a window, whether it is the first there or not."""
+    return _mark_tokens(encode, role) + encode.count("\n" + escape(text) + END)
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a window."""
     return [(_read_role(role), unescape(body)) for role, body in TURN.findall(text)]
@@ -83,12 +104,12 @@ class _Conversation:
         n_repeated = self.n_old + (len(self.system) if self.n_windows else 0)
         parts, loss, at = [], [], 0
         for i, (role, text) in enumerate(turns):
-            head, body = f"<|{_write_role(role)}|>", escape(text)
+            head, body = _head(role), escape(text)
             old = i < len(self.system) or i < len(self.system) + self.n_old
             if role == "assistant" and not old:
                 loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
-            parts += [head, body, "<|end|>"]
-            at += len(head) + len(body) + 7
+            parts += [head, body, END]
+            at += len(head) + len(body) + len(END)
         self.n_windows += 1
         return self.n_windows - 1, "".join(parts), n_repeated, loss
 
@@ -101,20 +122,30 @@ def format_conversations(
     ``rows`` needs conv_id, turn, role and text, one row per turn; other columns
     are ignored.  Turns are taken in order of turn, then role, then text; a row
     that occurs twice is two turns.  A null text or role counts as empty, and
-    rows without a conv_id form one conversation.  A turn longer than the budget
-    gets a window of its own and stays whole.  The first ``n_repeated`` turns of
+    rows without a conv_id form one conversation.  A turn that exceeds the budget
+    together with the system turn gets a window of its own and stays whole.  The first ``n_repeated`` turns of
     a window repeat earlier ones, and ``loss`` has the spans that are targets.
 
-    The rows of a conversation stream through one task in order, which holds one
-    window at a time, so a conversation may be of any length.
+    Tokens are counted where the rows are read.  Then the rows of a conversation
+    stream through one task in order, which holds one window at a time, so a
+    conversation may be of any length.
     """
     model = model_bytes(model_path)
     kind = rows.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "window", "text", "n_repeated", "loss"]
     types = [None, pa.int64(), pa.string(), pa.int32(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(model)
+        try:
+            for batch in batches:
+                turns = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)
+                tokens = [turn_tokens(encode, role or "", text or "") for role, text in turns]
+                yield batch.append_column("tokens", pa.array(tokens, pa.int64()))
+        finally:
+            encode.forget()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = encoder(model).count
         current, state, id_type = None, None, None
 
         def packed(found: list[tuple]) -> pa.RecordBatch:
@@ -124,19 +155,20 @@ def format_conversations(
         for batch in batches:
             id_type = batch.column(0).type
             found = []
-            for conv, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
+            for conv, role, text, tokens in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4)), strict=True):
                 if state is None or conv != current:
                     if state:
                         found.append((current, *state.close()))
                     current, state = conv, _Conversation(window_tokens, history_tokens)
-                if closed := state.add(role or "", text or "", count(text or "")):
+                if closed := state.add(role or "", text or "", tokens):
                     found.append((conv, *closed))
             if found:
                 yield packed(found)
         if state:
             yield packed([(current, *state.close())])
 
-    turns = rows.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    turns = rows.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
+    turns = turns.mapInArrow(counted, f"conv_id {kind}, turn long, role string, text string, tokens long").repartition("conv_id")
     return turns.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(run, WINDOWS.format(kind=kind))
 
 
