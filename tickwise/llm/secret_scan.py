@@ -35,30 +35,39 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 UNUSUAL = r"[0-9]{5}|[0-9][A-Za-z]{1,2}(?![A-Za-z])|[a-z][A-Z]{1,2}[a-z]?(?![A-Za-z])|[A-Z][a-z]{1,2}[A-Z]|[a-z][A-Z]{2}[a-z]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MARGIN = 12.0
+BLOCK = 128
 #: Part of each row of a model that is spread evenly over the alphabet.
 SMOOTHING = 0.01
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` worked out once and known by ``name``."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _running_sums(blocks: str) -> str:
+    """SQL for the sum before each number of an array of blocks; an append copies the array, so none gets long."""
+    total = "element_at(s, -1) + aggregate(part, 0L, (t, x) -> t + x)"
+    bases = f"aggregate(blocks, array(0L), (s, part) -> array_append(s, {total}))"
+    inside = "aggregate(part, array(element_at(bases, j + 1)), (s, x) -> array_append(s, element_at(s, -1) + x))"
+    sums = f"flatten(transform(blocks, (part, j) -> slice({inside}, 1, size(part))))"
+    return _let("blocks", blocks, _let("bases", bases, sums))
+
+
 def located(text: str, pattern: str, group: int) -> Column:
-    """(start, end, size) of each leftmost non-overlapping match, in code points; ``size`` is the group's length.
+    """(start, end, size, value) of each leftmost non-overlapping match, in code points; ``size`` is the group's length.
 
     Matches come from one extraction, and the gaps between them from a split by
     the same pattern; their running lengths give the positions.
     """
     p = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return F.expr(
-        f"""if(not rlike({text}, {p}), array(),
-        aggregate(
-          arrays_zip(regexp_extract_all({text}, {p}, 0), regexp_extract_all({text}, {p}, {group}),
-                     split({text}, {p})),
-          named_struct('at', 0L, 'out', cast(array() as array<struct<start: bigint, end: bigint, size: int>>)),
-          (a, x) -> named_struct(
-            'at', a.at + char_length(x.`2`) + coalesce(char_length(x.`0`), 0),
-            'out', if(x.`0` is null, a.out, array_append(a.out, named_struct(
-              'start', a.at + char_length(x.`2`), 'end', a.at + char_length(x.`2`) + char_length(x.`0`),
-              'size', char_length(x.`1`))))),
-          a -> a.out))"""
-    )
+    found = f"arrays_zip(regexp_extract_all({text}, {p}, 0), regexp_extract_all({text}, {p}, {group}), split({text}, {p}))"
+    length = "cast(char_length(x.`2`) + coalesce(char_length(x.`0`), 0) as bigint)"
+    blocks = f"transform(sequence(1, size(found), {BLOCK}), i -> transform(slice(found, i, {BLOCK}), x -> {length}))"
+    span = """named_struct('start', at + char_length(x.`2`), 'end', at + char_length(x.`2`) + char_length(x.`0`),
+      'size', char_length(x.`1`), 'value', x.`0`)"""
+    spans = f"filter(zip_with(found, {_running_sums(blocks)}, (x, at) -> {span}), x -> x.value is not null)"
+    return F.expr(f"if(not rlike({text}, {p}), array(), {_let('found', found, spans)})")
 
 
 def training_samples(docs: DataFrame) -> DataFrame:
@@ -96,8 +105,9 @@ def fit_models(samples: DataFrame) -> list[float]:
     A fixed part of each row is spread evenly, so unseen pairs are defined and the
     ratios depend on the shares of the pairs, not on the size of the sample.
     """
+    pairs = "transform(sequence(1, length(v) - 1), i -> cast(substring(v, i, 2) as string))"
     pairs = samples.select(
-        "is_random", F.explode(F.expr("transform(sequence(1, char_length(value) - 1), i -> substring(value, i, 2))")).alias("pair")
+        "is_random", F.explode(F.expr(_let("v", "cast(value as binary)", pairs))).alias("pair")
     )
     n = len(ALPHABET)
     counts = {label: [[0] * n for _ in range(n)] for label in (False, True)}
@@ -116,10 +126,12 @@ def log_likelihood_ratio(value: str, ratios: list[float]) -> str:
     """SQL for the summed ratio of a string over the alphabet's characters."""
     table = "array(" + ",".join(f"{x:.5f}D" for x in ratios) + ")"
     n = len(ALPHABET)
-    return (
-        f"aggregate(sequence(1, char_length({value}) - 1), 0D, (s, i) -> s + element_at({table},"
-        f" (instr('{ALPHABET}', substring({value}, i, 1)) - 1) * {n} + instr('{ALPHABET}', substring({value}, i + 1, 1))))"
+    place = "instr('" + ALPHABET + "', cast(substring(v, %s, 1) as string))"
+    total = (
+        f"aggregate(sequence(1, length(v) - 1), 0D, (s, i) -> s + element_at({table}, ({place % 'i'} - 1) * {n} + {place % 'i + 1'}))"
     )
+    # Bytes are reached at once, characters only by counting from the start.
+    return _let("v", f"cast({value} as binary)", total)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
@@ -139,12 +151,9 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -
         )
         for rank, (kind, _, _, least) in enumerate(PATTERNS)
     ]
-    value = "substring(body, cast(x.start + 1 as int), cast(x.end - x.start as int))"
     kinds.append(
         F.expr(
-            f"""transform(filter(
-              transform(random, x -> named_struct('start', x.start, 'end', x.end, 'value', {value})),
-              x -> {log_likelihood_ratio("x.value", ratios)} >= {margin}),
+            f"""transform(filter(random, x -> {log_likelihood_ratio("x.value", ratios)} >= {margin}),
             x -> named_struct('start', x.start, 'rank', {len(PATTERNS)}, 'kind', 'random', 'end', x.end))"""
         )
     )
