@@ -8,13 +8,15 @@ the labels of the whole text are then joined into spans.  Every kind of personal
 data sought has a digit or an @, so a window goes through the network when it or
 a neighbour has one.
 
-The fit uses at most ``FIT_DOCS`` documents; every text is scanned in full.
+The fit uses about ``FIT_DOCS`` documents, of which only the training windows reach
+the driver; every text is scanned in full.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.batches import sliced
+from tickwise.llm.samples import hashed_part
 
 KINDS = ("email", "ip", "card", "phone")
+#: What may stand before the @ of an email address.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # A match that starts inside a run of digits would also start with the run.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 FIT_DOCS = 1500
+#: Spans of each document that the network is trained on.
+SPANS_USED = 20
+#: What documents to train on have: the beginnings of an address or number that the patterns look for.
+TELLING = r"@[A-Za-z0-9-]+\.|\+[0-9]|(?<![0-9.])[0-9]{1,3}(\.[0-9]{1,3}){3}|[0-9]([\x20-]?[0-9]){15}"
 HIDDEN = 12
 WINDOW = 128
 OVERLAP = 32
@@ -41,9 +51,20 @@ _TELLING = np.isin(np.arange(256), [ord(c) for c in "0123456789@"])
 FLOOR = np.float32(-1e4)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping addresses: each @ with a domain takes all that may stand before it."""
+    free = 0
+    for domain in DOMAIN.finditer(text):
+        before = text[free : domain.start()]
+        start = free + len(before.rstrip(LOCAL))
+        if start < domain.start():
+            yield start, domain.end()
+            free = domain.end()
+        else:
+            free = domain.start() + 1
+
+
 def _valid(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in found.split("."))
     digits = re.sub("[^0-9]", "", found)
@@ -57,10 +78,11 @@ def _valid(kind: str, found: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the valid matches of each pattern, in order of kind and start."""
-    out = []
-    for k, (kind, pattern) in enumerate(PATTERNS.items()):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+    out = [(0, *span) for span in _emails(text)]
+    for kind, pattern in PATTERNS.items():
+        if kind == "phone" and "+" not in text:
             continue
+        k = KINDS.index(kind)
         out += [(k, m.start(), m.end()) for m in pattern.finditer(text) if _valid(kind, m[0])]
     return out
 
@@ -248,16 +270,16 @@ def tag_texts(model: Tagger, texts: list[str]) -> list[np.ndarray]:
 
 
 def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows around and between the spans that the patterns find."""
-    rng = np.random.default_rng(1)
+    """Training windows around and between the spans that the patterns find, the same for a text wherever it is."""
     xs, ys = [], []
     for text in texts:
+        rng = np.random.default_rng(crc32(text.encode("utf-8", "replace")))
         spans = pattern_spans(text)
         x = np.concatenate([character_classes(text), np.zeros(WINDOW, np.uint8)])
         y = np.zeros(len(x), np.uint8)
         for kind, start, end in spans:
             y[start:end][y[start:end] == 0] = kind + 1
-        starts = [max(0, start - int(rng.integers(8, WINDOW - 24))) for _, start, _ in spans[:20]]
+        starts = [max(0, start - int(rng.integers(8, WINDOW - 24))) for _, start, _ in spans[: SPANS_USED]]
         starts += rng.integers(0, max(1, len(text) - WINDOW), 1).tolist()
         for start in starts:
             xs.append(x[start : start + WINDOW])
@@ -266,12 +288,24 @@ def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_tagger(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Tagger | None:
-    """A tagger trained on up to ``fit_docs`` documents that hold digits; None when there are none."""
-    rows = docs.where(F.col("text").rlike("[0-9]")).select("text").limit(fit_docs).collect()
+    """A tagger trained on about ``fit_docs`` of the documents that seem to hold personal data; None when there are none.
+
+    They are chosen by a hash of id and text, so they come from the whole table.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            if batch.num_rows:
+                windows = labelled_windows(batch.column("text").to_pylist())
+                yield pa.record_batch([pa.array([row.tobytes() for row in part], pa.binary()) for part in windows], names=["x", "y"])
+
+    chosen = hashed_part(docs.select("doc_id", "text").where(F.col("text").rlike(TELLING)), fit_docs, "doc_id", "text")
+    most = 2 * fit_docs * (SPANS_USED + 1)
+    rows = sorted(tuple(map(bytes, row)) for row in chosen.mapInArrow(cut, "x binary, y binary").limit(most).collect())
     if not rows:
         return None
     model = Tagger()
-    model.fit(*labelled_windows([row["text"] for row in rows]))
+    model.fit(*(np.frombuffer(b"".join(part), np.uint8).reshape(-1, WINDOW) for part in zip(*rows, strict=True)))
     return model
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.batches import sliced
+from tickwise.llm.samples import hashed_part
 from tickwise.session import materialize
 
 FIT_ROWS = 8000
@@ -178,8 +179,8 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, n: int) -> list:
-    """Up to ``n`` rows, chosen by a hash of their id."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).collect()
+    """Up to ``n`` rows, chosen by a hash of their id; few more than ``n`` reach the driver."""
+    return hashed_part(rows, n, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).collect()
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, keep_from: float = KEEP_FROM) -> DataFrame:
