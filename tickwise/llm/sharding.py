@@ -4,8 +4,8 @@ Copies of one text form an indivisible group.  Each chunk of groups is first
 reduced by the Karmarkar-Karp rule: of all partial partitions the two with the
 largest spread are combined, the heaviest shard of one with the lightest of the
 other, until one partial partition is left.  The chunks' partial partitions are
-then combined by the same rule.  Only the shard sums of each chunk reach the
-driver, never groups or documents.
+then combined by the same rule, in tasks again as long as there are many of them.
+The shard sums of the last few reach the driver, never groups or documents.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tickwise.session import materialize
 
+MOST_PARTIALS = 1024
+
 
 def combine_partitions(partials: list[tuple[list[int], list]]) -> tuple[list[int], list]:
     """Reduce partial partitions to one.
@@ -80,7 +82,37 @@ def _difference_chunks(n_shards: int):
     return run
 
 
-def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
+def _descending(chunks: list[tuple[str, list[int]]]) -> list[tuple[list[int], list]]:
+    """The partial partitions of chunks, with (chunk, lane) as leaves."""
+    out = []
+    for chunk, sums in chunks:
+        order = sorted(range(len(sums)), key=lambda k: -sums[k])
+        out.append(([sums[k] for k in order], [[chunk, k] for k in order]))
+    return out
+
+
+def _combine_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partial partition from those of a batch: where each lane goes, and the lane's weight."""
+    for batch in batches:
+        chunks = dict(zip(batch.column("chunk").to_pylist(), batch.column("sums").to_pylist(), strict=True))
+        if not chunks:
+            continue
+        _, members = combine_partitions(_descending(list(chunks.items())))
+        rows = [(chunk, k, min(chunks), to, chunks[chunk][k]) for to, member in enumerate(members) for chunk, k in leaves(member)]
+        kinds = pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int64()
+        yield pa.record_batch(
+            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+            names=["chunk", "lane", "next_chunk", "next_lane", "weight"],
+        )
+
+
+def _lane_sums(lanes: DataFrame, n_shards: int) -> DataFrame:
+    """``chunk`` and ``sums``, the weight of each of its lanes."""
+    held = [F.coalesce(F.sum(F.when(F.col("lane") == k, F.col("weight"))), F.lit(0)) for k in range(n_shards)]
+    return lanes.groupBy("chunk").agg(F.array(*held).alias("sums"))
+
+
+def balanced_shards(docs: DataFrame, n_shards: int = 24, most_partials: int = MOST_PARTIALS) -> DataFrame:
     """Assign every document to a shard so that the shards' sizes are near equal.
 
     A document weighs the UTF-8 bytes of its text plus 8; a null text has none
@@ -88,7 +120,8 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     heavier than a fair share sets the size of its shard.  ``docs`` needs
     ``doc_id`` and ``text``; each input row gives one output row, repeated and
     null ids included: doc_id, size, text_crc32, shard, slot.  Slots count the
-    rows of a shard from 0 without gaps.
+    rows of a shard from 0 without gaps.  The driver combines ``most_partials``
+    partial partitions at most.
     """
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     sized = docs.select(
@@ -101,19 +134,26 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     lanes = materialize(
         groups.mapInArrow(_difference_chunks(n_shards), "group string, weight long, chunk string, lane int")
     )
-    sums: dict[str, list[int]] = {}
-    for row in lanes.groupBy("chunk", "lane").agg(F.sum("weight").alias("weight")).toLocalIterator():
-        sums.setdefault(row["chunk"], [0] * n_shards)[row["lane"]] = row["weight"]
+    partials = materialize(_lane_sums(lanes, n_shards))
+    while (n := partials.count()) > most_partials:
+        parts = max(1, n // (2 * most_partials))
+        merged = materialize(
+            partials.repartition(parts, "chunk").mapInArrow(
+                _combine_chunks, "chunk string, lane int, next_chunk string, next_lane int, weight long"
+            )
+        )
+        moved = merged.select("chunk", "lane", "next_chunk", "next_lane")
+        lanes = lanes.join(moved, ["chunk", "lane"]).select(
+            "group", "weight", F.col("next_chunk").alias("chunk"), F.col("next_lane").alias("lane")
+        )
+        partials = materialize(
+            _lane_sums(merged.select(F.col("next_chunk").alias("chunk"), F.col("next_lane").alias("lane"), "weight"), n_shards)
+        )
     chosen = []
-    if sums:
-        partials = []
-        for chunk, weights in sums.items():
-            order = sorted(range(n_shards), key=lambda k: -weights[k])
-            partials.append(([weights[k] for k in order], [[chunk, k] for k in order]))
-        _, members = combine_partitions(partials)
+    if n:
+        _, members = combine_partitions(_descending([tuple(row) for row in partials.orderBy("chunk").collect()]))
         chosen = [(*leaf, shard) for shard, member in enumerate(members) for leaf in leaves(member)]
-    spark = docs.sparkSession
-    shards = spark.createDataFrame(chosen, "chunk string, lane int, shard int")
+    shards = docs.sparkSession.createDataFrame(chosen, "chunk string, lane int, shard int")
     homes = materialize(lanes.join(shards, ["chunk", "lane"]).select("group", "shard"))
     placed = materialize(
         sized.join(homes, "group").select(
