@@ -37,6 +37,8 @@ REACH = SPAN - ANCHOR + 1
 CHUNK = 1 << 18
 BLOCK_BYTES = 1 << 20
 MOST_STRETCHES = 2000
+#: Greatest number of anchors that travel to every task: those with more than one in so many of all rows.
+MOST_HOT = 1024
 BASE = 0x9E3779B97F4A7C15
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -291,7 +293,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, most_stretches: int = MOST_STRETCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_stretches: int = MOST_STRETCHES, most_hot: int = MOST_HOT) -> DataFrame:
     """``doc_id``, ``n_bytes``, removed ``spans`` and the ``kept`` bytes of every document row.
 
     A byte goes when a 400-byte string that covers it starts anywhere else too,
@@ -303,8 +305,11 @@ def remove_repeats(docs: DataFrame, most_stretches: int = MOST_STRETCHES) -> Dat
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("print"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     every = materialize(texts.mapInArrow(_find_stretches, STRETCH.format(kind=kind)))
-    again = every.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
-    candidates = materialize(every.join(again.drop("uses"), "anchor"))
+    again = materialize(every.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"))
+    # An anchor in a large share of all rows would bring them into one task; there are few such anchors.
+    hot = F.broadcast(again.where(F.col("uses") > every.count() / most_hot).select("anchor"))
+    others = every.join(hot, "anchor", "left_anti").join(again.select("anchor"), "anchor", "left_semi")
+    candidates = materialize(every.join(hot, "anchor", "left_semi").unionByName(others))
     distinct = materialize(
         candidates.groupBy("anchor", "digest").agg(
             F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "print", "start", "n", "lead"))
