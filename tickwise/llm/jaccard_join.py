@@ -2,9 +2,10 @@
 
 Two similar sets, both in one fixed order, must share tokens near their front.
 So only prefixes are compared.  A prefix one token longer guarantees one more
-shared token.  Each document therefore lengthens its prefix, the more the larger
-its set is, and past every token that many documents hold, and in return demands
-as many shared rare tokens before it is compared at all.
+shared token.  Each document therefore lengthens its prefix as far as that is
+estimated to pay, and in return demands as many shared rare tokens before it is
+compared at all.  A longer prefix means more entries in the tokens' lists, and fewer
+candidates to read again; both follow from the counted sizes of the lists.
 
 A document made almost only of frequent tokens, such as a member of a large
 group of near copies, cannot do that.  Such documents are brought together by any token
@@ -34,8 +35,10 @@ from tickwise.session import materialize
 WORDS = 5
 PERCENT = 80
 FREQUENT_FROM = 16
-FREQUENT_TOKENS = 1 << 20
+LISTED_TOKENS = 1 << 20
 LONG_LIST = 64
+#: Shingles of a candidate that are read again and sent at the cost of one list entry.
+SHINGLES_AN_ENTRY = 16
 #: Shingles that one task compares at a time, whatever the number of sets.
 BLOCK_SHINGLES = 1 << 20
 PART_BYTES = 1 << 20
@@ -86,28 +89,36 @@ def _node(tokens: np.ndarray) -> int:
     return int.from_bytes(blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _is_rare(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    if not len(frequent):
-        return np.ones(len(tokens), bool)
-    return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] != tokens
+def list_sizes(tokens: np.ndarray, listed: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """How many documents hold each token, as counted; 1 for tokens that are not listed."""
+    if not len(listed):
+        return np.ones(len(tokens), np.int64)
+    place = np.minimum(np.searchsorted(listed, tokens), len(listed) - 1)
+    return np.where(listed[place] == tokens, uses[place], 1)
 
 
-def rare_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The rare tokens of a set's lengthened prefix, and how many of them a similar set must share.
+def rare_prefix(tokens: np.ndarray, listed: np.ndarray, uses: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rare tokens of a set's cheapest prefix, and how many of them a similar set must share.
 
-    ``tokens`` are in order.  Zero shared tokens means that no prefix can promise any.
+    ``tokens`` are in order, and ``uses`` are the counted list sizes of the ``listed``
+    ones.  Zero shared tokens means that no prefix can promise any.
     """
     n = len(tokens)
     least = -(-n * percent // 100)  # of the set, so many tokens at least lie in any similar set
-    is_rare = _is_rare(tokens, frequent)
+    sizes = list_sizes(tokens, listed, uses)
+    is_rare = sizes < FREQUENT_FROM
+    n_rare = np.cumsum(is_rare)[n - least :]
     # A prefix of n - least + k tokens shares k of them; those that are frequent don't count.
-    promised = np.arange(1, least + 1) - np.cumsum(~is_rare)[n - least :]
-    wanted = min(2 + n // 50, int(promised.max()))
-    if wanted < 1:
+    promised = n_rare - (n - least)
+    if promised.max() < 1:
         return tokens[is_rare], 0
-    k = int(np.argmax(promised >= wanted))
+    met = np.cumsum(np.where(is_rare, sizes - 1, 0))[n - least :]
+    # Each candidate is met in as many lists as tokens are demanded, at least.
+    candidates = met / np.maximum(promised, 1)
+    cost = np.where(promised > 0, n_rare + met + candidates * n / SHINGLES_AN_ENTRY, np.inf)
+    k = int(np.argmin(cost))
     head = slice(0, n - least + k + 1)
-    return tokens[head][is_rare[head]], wanted
+    return tokens[head][is_rare[head]], int(promised[k])
 
 
 def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
@@ -194,9 +205,9 @@ def _pairs_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pairs(*held, percent)
 
 
-def _frequent_tokens(heads: DataFrame, most: int) -> np.ndarray:
-    """Sorted tokens held by many documents: at least ``FREQUENT_FROM``, or more where ``most`` tokens would be passed."""
-    counts = materialize(heads.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= FREQUENT_FROM))
+def _listed_tokens(heads: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted tokens that several documents hold, and how many do: those of the longest lists, ``most`` at most."""
+    counts = materialize(heads.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1"))
     sizes = counts.groupBy(F.floor(F.log2("uses")).alias("bits")).count().orderBy(F.desc("bits")).collect()
     kept, total = 62, 0
     for row in sizes:
@@ -204,8 +215,10 @@ def _frequent_tokens(heads: DataFrame, most: int) -> np.ndarray:
         if total > most:
             break
         kept = row["bits"]
-    rows = counts.where(F.col("uses") >= 2**kept).select("token").toPandas()["token"]
-    return np.sort(rows.to_numpy(np.int64).view(np.uint64))
+    rows = counts.where(F.col("uses") >= 2**kept).toPandas()
+    tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], np.minimum(rows["uses"].to_numpy(np.int64)[order], 1 << 30).astype(np.int32)
 
 
 def _maybe_among(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -226,7 +239,7 @@ def _maybe_among(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, most_frequent: int = FREQUENT_TOKENS, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, most_listed: int = LISTED_TOKENS, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document row.
 
@@ -234,7 +247,7 @@ def near_duplicate_classes(
     of their union in common.  ``component_id`` is the smallest doc_id that links
     reach, the document itself included.  Documents without words link with
     nothing, and rows without a doc_id get the smallest id of their class, or null.
-    The list of frequent tokens that travels to every task has a fixed greatest size.
+    The list of counted tokens that travels to every task has a fixed greatest size.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("print"), F.col("text").cast("string").alias("text"))
@@ -255,7 +268,7 @@ def near_duplicate_classes(
             )
 
     described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, print long, node long, n int, head array<long>"))
-    common = _frequent_tokens(described.select(F.explode("head").alias("token")), most_frequent)
+    common = _listed_tokens(described.select(F.explode("head").alias("token")), most_listed)
 
     def tokens_past_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -263,15 +276,16 @@ def near_duplicate_classes(
             for text in batch.column("text").to_pylist():
                 tokens = shingle_set(text, words)
                 head = len(tokens) - -(-len(tokens) * percent // 100) + 1
-                if len(tokens) and not _is_rare(tokens[:head], common).all():
-                    rare, _ = rare_prefix(tokens, common, percent)
+                if len(tokens) and (list_sizes(tokens[:head], *common) >= FREQUENT_FROM).any():
+                    rare, _ = rare_prefix(tokens, *common, percent)
                     out.append(rare[rare > tokens[head - 1]])
             if out:
                 yield pa.record_batch([pa.array(np.concatenate(out).view(np.int64))], names=["token"])
 
     # Common tokens lengthen a prefix; what that adds has not been counted yet.
-    rest = _frequent_tokens(texts.mapInArrow(tokens_past_head, "token long"), most_frequent)
-    frequent = np.union1d(common, rest)
+    rest = _listed_tokens(texts.mapInArrow(tokens_past_head, "token long"), most_listed)
+    listed = np.union1d(common[0], rest[0])
+    uses = np.maximum(list_sizes(listed, *common), list_sizes(listed, *rest))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -280,7 +294,7 @@ def near_duplicate_classes(
                 tokens = shingle_set(text, words)
                 if not len(tokens):
                     continue
-                rare, wanted = rare_prefix(tokens, frequent, percent)
+                rare, wanted = rare_prefix(tokens, listed, uses, percent)
                 star = tokens[: len(tokens) - -(-len(tokens) * percent // 100) + 1] if not wanted else tokens[:0]
                 rows.append((_node(tokens), len(tokens), wanted or len(tokens), rare.view(np.int64), star.view(np.int64)))
             if rows:
