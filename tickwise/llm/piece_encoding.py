@@ -9,14 +9,16 @@ shorter one.  Positions from which no fitting continuation exists are marked in
 a bit field and never tried again.
 
 Spaces start words, and no token crosses from a word into the next one, so words
-are encoded apart and each worker remembers those it has seen.
+are encoded apart and each worker remembers those it has seen.  Where the vocabulary
+has no token that joins letters to other characters, words also end there.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -34,6 +36,37 @@ REMEMBERED_CHARS = 64
 NONE = float("-inf")
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Splits a text into parts that no token crosses: runs of letters and runs of other characters where possible, or words.
+
+    A few letter-like characters, such as raised digits, may occur in tokens of other characters and then count as such.
+    """
+    letter, other = r"[^\W\d_]", r"[\W\d_]"
+    mixed = re.compile(f"{letter}(?={other})|(?<={other}){letter}")
+    pieces = [piece.lstrip(SPACE) for piece in pieces]
+    joined = re.escape("".join(sorted({char for piece in pieces for char in mixed.findall(piece)})))
+    letter, other = rf"[^\W\d_{joined}]", rf"(?:[^\w{SPACE}]|[\d_{joined}])"
+    crossing = re.compile(f"{letter}{other}|{other}{letter}")
+    if any(map(crossing.search, pieces)):
+        return WORDS
+    return re.compile(f"{SPACE}*{letter}+|{SPACE}*{other}+|{SPACE}+")
+
+
+class RememberedWords(dict[str, tuple[int, ...]]):
+    """Token ids by word, worked out when a word is first looked up; long words are not kept."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes and decodes texts as the vocabulary's own library does, without sampling or control ids."""
 
@@ -67,7 +100,8 @@ class PieceEncoder:
         for piece in reachable:
             self.shorter[self.ids[piece]] = next((self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in reachable), -1)
         self.fits: dict[int, int] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words = word_pattern(self.ids)
+        self.known = RememberedWords(self._word)
 
     def _merged(self, text: str, border: int) -> bool:
         """Merge a text by score, best pair first, leftmost among equals.
@@ -143,10 +177,12 @@ class PieceEncoder:
             at, token = end, longest[end]
 
     def forget(self) -> None:
-        """Drop the remembered words and pairs, so that an idle worker holds the vocabulary only."""
-        self.known, self.fits = {}, {}
+        """Drop the remembered words, so that an idle worker holds the vocabulary and the pairs of tokens only."""
+        self.known = RememberedWords(self._word)
 
     def _word(self, word: str) -> tuple[int, ...]:
+        if all(map(self.ids.__contains__, word)):
+            return tuple(self._known_run(word))
         out: list[int] = []
         start = 0
         for i, char in enumerate(word):
@@ -157,22 +193,14 @@ class PieceEncoder:
                 start = i + 1
         if start < len(word):
             out += self._known_run(word[start:])
-        ids = tuple(out)
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; an empty text has none."""
         if not text:
             return []
-        out: list[int] = []
-        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self.known.get(word)
-            out += self._word(word) if ids is None else ids
-        return out
+        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def count(self, text: str) -> int:
         """Number of token ids of ``text``."""
