@@ -11,6 +11,10 @@ edits is cut into ``k // 2 + 1`` pairs of pieces, so every passage within the li
 pair with one edit at most, and one piece of that pair is unbroken.  Windows are laid
 wherever a pair occurs like this, aligned as in the item.  A window that matches in any
 sample is then checked by its exact edit distance.
+
+A long item is cut into parts, and a document that holds a part holds the item.  A passage
+within the edit limit of the whole item is within that of one part at least, so none is lost,
+and memory and time grow with the bytes of the items, not with the longest.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ AGREEMENT = 0.5
 PLACES = 4
 WALKS = 12
 SHORT = 16
+#: Greatest length of the parts of an item, in bytes.
+PART = 2048
+#: Steps after which the random bits of a walk repeat.
+PERIOD = 2 * PART
+BLOCK_ITEMS = 1024
 ITEM_BYTES = 1 << 22
 SLICE = 1 << 16
 STRETCH = 2
@@ -60,16 +69,16 @@ def piece_size(size: int) -> int:
     return size // (edit_limit(size) // 2 + 1) // 2
 
 
-@lru_cache(maxsize=4 * WALKS)
-def _moves(width: int, seed: int) -> np.ndarray:
-    """Whether the walk moves on, for each step and character it reads; a greater width only adds steps."""
-    return np.random.default_rng(seed).integers(0, 2, (STRETCH * width, 256)).astype(np.uint8)
+@lru_cache(maxsize=WALKS)
+def _moves(seed: int) -> np.ndarray:
+    """Whether the walk moves on, for each step and character it reads."""
+    return np.random.default_rng(seed).integers(0, 2, (PERIOD, 256)).astype(np.uint8)
 
 
 def walks(strings: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
     """CGK embeddings of the rows of ``strings``, twice as long; ended strings write 0."""
     n, width = strings.shape
-    move = _moves(1 << width.bit_length(), seed)
+    move = _moves(seed)
     padded = np.concatenate([strings, np.zeros((n, 1), np.uint8)], 1).ravel()
     at = np.arange(n) * (width + 1)
     end = at + lengths
@@ -78,7 +87,7 @@ def walks(strings: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
         here = padded[at]
         here[at >= end] = 0
         out[step] = here
-        at = np.minimum(at + move[step][here], end)
+        at = np.minimum(at + move[step % PERIOD][here], end)
     return out
 
 
@@ -103,23 +112,36 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
+def parts_of(text: bytes) -> list[bytes]:
+    """The text in parts of near-equal length, ``PART`` bytes at most."""
+    n = -(-len(text) // PART)
+    return [text[len(text) * i // n : len(text) * (i + 1) // n] for i in range(n)]
+
+
 class Benchmark:
     """An index of benchmark items: their pieces, and the sampled places of their walks."""
 
     def __init__(self, items: list[tuple[object, bytes]]) -> None:
         self.short = [item for item in items if 0 < len(item[1]) < SHORT]
-        items = [item for item in items if len(item[1]) >= SHORT]
+        items = [(name, part) for name, text in items if len(text) >= SHORT for part in parts_of(text)]
+        items.sort(key=lambda item: len(item[1]))
         self.ids = [i for i, _ in items]
         self.texts = [text for _, text in items]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.pieces = [self._pieces(length) for length in sorted({piece_size(len(t)) for t in self.texts})]
-        self.width = int(self.sizes.max(initial=1))
-        self.strings = np.zeros((len(items), self.width), np.uint8)
-        for row, text in zip(self.strings, self.texts, strict=True):
-            row[: len(text)] = np.frombuffer(text, np.uint8)
+        #: All items in a row, and where each begins.
+        self.bytes = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.begin = np.cumsum(self.sizes) - self.sizes
         rng = np.random.default_rng(23)
         self.places = rng.random((WALKS, n_samples(), PLACES))
-        self.signs = [self._signs(self.strings, self.sizes, walk) for walk in range(WALKS)]
+        self.signs = np.zeros((WALKS, len(items), n_samples(), PLACES), np.uint8)
+        for i in range(0, len(items), BLOCK_ITEMS):
+            block = slice(i, i + BLOCK_ITEMS)
+            inside = np.arange(self.sizes[block].max())
+            strings = self.bytes[np.minimum(self.begin[block, None] + inside, len(self.bytes) - 1)]
+            strings[inside >= self.sizes[block, None]] = 0
+            for walk in range(WALKS):
+                self.signs[walk, block] = self._signs(strings, self.sizes[block], walk)
 
     def _pieces(self, length: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         """Length, sorted runs, their (item, offset, side of the other piece) and sieve of all pieces of ``length``."""
@@ -157,7 +179,7 @@ class Benchmark:
                 place = np.repeat(hit, n) + base
                 # The other piece of the pair, read away from this one.
                 away = np.where(side > 0, length, -1)[:, None] + side[:, None] * np.arange(length + 1)
-                other = self.strings[item[:, None], (offset[:, None] + away)[:, :-1]]
+                other = self.bytes[((self.begin[item] + offset)[:, None] + away)[:, :-1]]
                 near = _one_edit(other, body[np.clip(place[:, None] + away, 0, len(body) - 1)])
                 found.append(np.stack([item, place - offset, place])[:, near])
         items, starts, places = np.concatenate(found, 1)
@@ -199,7 +221,10 @@ class Benchmark:
                 edits, end = edit_distance(self.texts[which], own[low : max(low, high)])
                 if edits <= limit and (not known or edits < known[0]):
                     found[row, which] = (edits, max(0, low + end - len(self.texts[which])), low + end)
-        out = [(row, self.ids[which], a, b, edits) for (row, which), (edits, a, b) in found.items()]
+        best: dict[tuple[int, object], tuple[int, int, int]] = {}
+        for (row, which), match in found.items():
+            best[row, self.ids[which]] = min(match, best.get((row, self.ids[which]), match))
+        out = [(row, name, a, b, edits) for (row, name), (edits, a, b) in best.items()]
         for name, short in self.short:
             out += [(row, name, at, at + len(short), 0) for row, text in enumerate(texts) if (at := text.find(short)) >= 0]
         return out
@@ -238,8 +263,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, item_bytes: int = ITE
 
     A document holds an item when some passage is within ``MAX_EDITS_PERCENT`` of
     the item's length in edits; case and the kind of whitespace don't count.
-    ``start`` is counted back from ``end``, both in bytes.  Items of fewer than 16 bytes
-    must occur as they are, and empty ones are in no document.  The items travel to every task
+    ``start`` is counted back from ``end``, both in bytes.  Of an item of over ``PART`` bytes
+    the part that matches best counts, with its own edits, start and end.  Items of fewer than
+    16 bytes must occur as they are, and null and empty ones are in no document, nor has a null
+    or empty text any.  Each row of a repeated document has its own result; of items that share
+    an id the best match counts.  The items travel to every task
     in blocks of ``item_bytes`` at most, one scan of the documents for each block.
     """
     items = benchmark.select("item_id", "text").where("octet_length(text) > 0")
