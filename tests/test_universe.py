@@ -26,6 +26,17 @@ def headlines(spark, *rows):
     return spark.createDataFrame([("A", when, title) for when, title in rows], NEWS)
 
 
+def test_the_universe_has_clean_phrases_and_knows_weekend_traders(spark):
+    rows = [("A", "stock", "  acme   motors "), ("B-USD", "crypto", "bcoin"), ("C", "stock", "  "), ("D", None, None)]
+    table = spark.createDataFrame(rows, "ticker string, asset_class string, search_phrase string")
+    assert sorted(map(tuple, universe.asset_universe(table).collect())) == [
+        ("A", "stock", "acme motors", True, False),
+        ("B-USD", "crypto", "bcoin", True, True),
+        ("C", "stock", "", False, False),
+        ("D", None, None, False, None),
+    ]
+
+
 def test_watermarks_are_the_newest_rows_and_null_without_any(spark):
     got = universe.high_watermark(tickers(spark), bars(spark, 3, 9, 5), headlines(spark, (at(4), "x"), (at(6), "y")))
     rows = {r.ticker: r for r in got.selectExpr("ticker", "last_date", "date_format(last_published, 'MM-dd HH') as p").collect()}
