@@ -121,3 +121,12 @@ def test_wording_separates_good_texts_from_bad_on_held_out_labels(spark, data_di
     alone = quality_rules.judge_quality(docs, labels.limit(0)).collect()
     assert len(alone) == len(TEXTS) and all(r["kept"] != r["base_failed"] for r in alone)
     assert quality_rules.judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_every_trusted_text_is_counted(spark):
+    # Each text repeats a word of its own, so trusted ones can only differ in score when some of them are left out.
+    docs = spark.createDataFrame([(i, f"word{i} " * 30) for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40), 0) for i in range(80)], "doc_id long, quality int, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in quality_rules.judge_quality(docs, labels).collect()}
+    assert len({scores[i] for i in range(40)}) == 1
+    assert min(scores[i] for i in range(40)) > max(scores[i] for i in range(40, 80))

@@ -6,9 +6,9 @@ and one from trusted texts.  A text's score is its log-likelihood ratio under th
 two, divided by its number of words and pairs, so that length doesn't matter.
 Every text is judged by one threshold, below which only few trusted texts lie.
 
-Everything runs as DataFrame functions.  The corpus is counted whole.  Trusted
-texts are chosen by a hash of their id, ``FIT_DOCS`` in expectation.  One half of
-them is counted, and the other half sets the threshold.
+Everything runs as DataFrame functions.  The corpus and the trusted texts are
+counted whole.  All trusted texts together set the threshold.  For it, each half of
+them is scored by the counts of the other half, since a text resembles itself.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tickwise.session import materialize
 
 BUCKETS = 1 << 16
-FIT_DOCS = 20_000
 #: Added to the count of every bucket, so that rare ones say little.
 SMOOTHING = 10.0
 #: Share of the trusted texts that may fall below the threshold.
@@ -83,16 +82,11 @@ def rule_counts(texts: DataFrame) -> DataFrame:
     )
 
 
-def trusted_sample(labels: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
-    """``id`` and ``counted`` of about ``fit_docs`` trusted documents, or all when there are fewer.
-
-    Trusted are documents of good quality that nobody called toxic.  ``counted`` tells the two halves apart.
-    """
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """``id`` and ``half``, 0 or 1, of every trusted document: those of good quality that nobody called toxic."""
     bad = F.coalesce(F.col("quality") <= 0, F.lit(True)) | F.coalesce(F.col("toxic") > 0, F.lit(False))
     good = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max(bad).alias("bad")).where("not bad")
-    share = min(1.0, fit_docs / max(1, good.count()))
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    return materialize(good.where(draw < int(share * (1 << 30))).select("id", (draw % 2 == 0).alias("counted")))
+    return materialize(good.select("id", F.pmod(F.xxhash64("id"), F.lit(2)).alias("half")))
 
 
 def _grams() -> Column:
@@ -104,15 +98,22 @@ def _bucket(hashed: Column, n_buckets: int) -> Column:
     return F.pmod(hashed, F.lit(n_buckets)).cast("int")
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = BUCKETS, smoothing: float = SMOOTHING) -> Column:
-    """For each bucket its log-likelihood in trusted texts less that in the corpus, as a constant array."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("id"), "left")
-    counted = with_words(marked, "counted").select("counted", F.explode(F.transform(_grams(), lambda x: _bucket(x, n_buckets))).alias("bucket"))
-    counts = materialize(counted.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count_if("counted").alias("trusted")))
+def bucket_counts(marked: DataFrame, n_buckets: int = BUCKETS) -> DataFrame:
+    """How often each bucket occurs in the corpus, and in each half of the trusted texts, which ``half`` tells."""
+    grams = with_words(marked, "half").select("half", F.explode(F.transform(_grams(), lambda x: _bucket(x, n_buckets))).alias("bucket"))
+    halves = (F.count_if(F.col("half") == i).alias(f"trusted_{i}") for i in (0, 1))
+    return materialize(grams.groupBy("bucket").agg(F.count("*").alias("corpus"), *halves))
+
+
+def likelihood_ratios(counts: DataFrame, trusted: Column, n_buckets: int = BUCKETS, smoothing: float = SMOOTHING) -> Column:
+    """For each bucket its log-likelihood in trusted texts less that in the corpus, as a constant array.
+
+    ``trusted`` is the count to use of the trusted texts.
+    """
     # The corpus is scaled to the size of the trusted texts before both are smoothed.
-    scale = counts.agg(F.sum("trusted") / F.sum("corpus")).scalar()
-    every = docs.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
-    ratio = F.log((F.col("trusted") + smoothing) / (F.col("corpus") * scale + smoothing))
+    scale = counts.agg(F.sum(trusted) / F.sum("corpus")).scalar()
+    every = counts.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
+    ratio = F.log((trusted + smoothing) / (F.col("corpus") * scale + smoothing))
     rows = every.join(counts, "bucket", "left").select("bucket", F.coalesce(ratio, F.lit(0.0)).alias("ratio"))
     table = rows.agg(F.array_sort(F.collect_list(F.struct("bucket", F.round("ratio", 4).cast("string").alias("ratio")))).alias("rows"))
     return F.split(F.lit(table.select(F.array_join("rows.ratio", " ")).first()[0]), " ").cast("array<double>")
@@ -124,7 +125,7 @@ def score(ratios: Column, n_buckets: int = BUCKETS) -> Column:
     return F.when(F.size("hashes") > 0, total / (2 * F.size("hashes")))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS, trusted_below: float = TRUSTED_BELOW) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, trusted_below: float = TRUSTED_BELOW) -> DataFrame:
     """The counts, ``score``, ``base_failed`` and ``kept`` of every document row.
 
     ``labels`` has doc_id, quality (1 for good) and toxic.  A text fails the base
@@ -133,21 +134,22 @@ def judge_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS,
     Without trusted texts nothing can be compared, and only the base rules count.
     Null, empty and blank texts have no words and fail.  Repeated rows are judged alike.
     """
-    docs = docs.select("doc_id", "text")
-    trusted = trusted_sample(labels, fit_docs)
-    ratios = likelihood_ratios(docs, trusted)
-    held_out = docs.join(F.broadcast(trusted.where("not counted")), F.col("doc_id") == F.col("id"), "left_semi")
-    usual = with_words(held_out).where(F.size("words") >= LEAST_WORDS).select(score(ratios).alias("score"))
-    threshold = materialize(usual.agg(F.percentile_approx("score", F.lit(trusted_below), F.lit(100_000)).alias("threshold")))
-    judged = rule_counts(with_words(docs)).withColumn("score", score(ratios))
+    marked = docs.select("doc_id", "text").join(trusted_ids(labels), F.col("doc_id") == F.col("id"), "left")
+    seen = bucket_counts(marked)
+    by_half = [score(likelihood_ratios(seen, F.col(f"trusted_{i}"))) for i in (0, 1)]
+    by_other_half = F.when(F.col("half") == 0, by_half[1]).when(F.col("half") == 1, by_half[0])
+    ratios = likelihood_ratios(seen, F.col("trusted_0") + F.col("trusted_1"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = materialize(
+        rule_counts(with_words(marked, "half")).select("doc_id", *counts, score(ratios).alias("score"), by_other_half.alias("usual"))
+    )
+    # A score of exactly 0 means that the other half had nothing to compare with.
+    usual = judged.where((F.col("n_words") >= LEAST_WORDS) & (F.col("usual") != 0))
+    threshold = usual.agg(F.percentile_approx("usual", F.lit(trusted_below), F.lit(100_000)).alias("threshold"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *counts,
         "score",
         "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("score") >= threshold.scalar(), F.lit(True))).alias("kept"),
