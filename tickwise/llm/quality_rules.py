@@ -83,10 +83,15 @@ def rule_counts(texts: DataFrame) -> DataFrame:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """``id`` and ``half``, 0 or 1, of every trusted document: those of good quality that nobody called toxic."""
+    """``id`` of every trusted document: those of good quality that nobody called toxic."""
     bad = F.coalesce(F.col("quality") <= 0, F.lit(True)) | F.coalesce(F.col("toxic") > 0, F.lit(False))
     good = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max(bad).alias("bad")).where("not bad")
-    return materialize(good.select("id", F.pmod(F.xxhash64("id"), F.lit(2)).alias("half")))
+    return materialize(good.select("id"))
+
+
+def half_of(doc_id: str) -> Column:
+    """0 or 1, by which the trusted texts are halved."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2))
 
 
 def _grams() -> Column:
@@ -134,17 +139,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trusted_below: float = TRU
     Without trusted texts nothing can be compared, and only the base rules count.
     Null, empty and blank texts have no words and fail.  Repeated rows are judged alike.
     """
-    marked = docs.select("doc_id", "text").join(trusted_ids(labels), F.col("doc_id") == F.col("id"), "left")
-    seen = bucket_counts(marked)
+    docs, trusted = docs.select("doc_id", "text"), trusted_ids(labels)
+    is_theirs = F.col("doc_id") == F.col("id")
+    # The texts are shuffled once, here, at any size; a broadcast of the ids would grow with the labels.
+    seen = bucket_counts(docs.join(trusted.hint("shuffle_hash"), is_theirs, "left").withColumn("half", F.when(F.col("id").isNotNull(), half_of("id"))))
     by_half = [score(likelihood_ratios(seen, F.col(f"trusted_{i}"))) for i in (0, 1)]
-    by_other_half = F.when(F.col("half") == 0, by_half[1]).when(F.col("half") == 1, by_half[0])
+    by_other_half = F.when(half_of("doc_id") == 0, by_half[1]).otherwise(by_half[0])
     ratios = likelihood_ratios(seen, F.col("trusted_0") + F.col("trusted_1"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = materialize(
-        rule_counts(with_words(marked, "half")).select("doc_id", *counts, score(ratios).alias("score"), by_other_half.alias("usual"))
-    )
+    judged = materialize(rule_counts(with_words(docs)).select("doc_id", *counts, score(ratios).alias("score"), by_other_half.alias("usual")))
     # A score of exactly 0 means that the other half had nothing to compare with.
-    usual = judged.where((F.col("n_words") >= LEAST_WORDS) & (F.col("usual") != 0))
+    usual = judged.where((F.col("n_words") >= LEAST_WORDS) & (F.col("usual") != 0)).join(trusted, is_theirs, "left_semi")
     threshold = usual.agg(F.percentile_approx("usual", F.lit(trusted_below), F.lit(100_000)).alias("threshold"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).select(
