@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import block_naming, decontamination, jaccard_join, piece_encoding, quality
+from tickwise.llm.batches import send_few_at_once
 from tickwise.llm.queries import vocabulary_path
 from tickwise.session import materialize
 
@@ -23,6 +24,7 @@ def _same(docs: DataFrame, ids: DataFrame) -> Column:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; rows that share an id stay when one of them is good."""
+    send_few_at_once(spark)
     scores = quality.quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     bad = materialize(scores.groupBy(F.col("doc_id").alias("id")).agg(F.max("kept").alias("kept")).where("not kept"))
     return docs.join(bad, _same(docs, bad), "left_anti")
@@ -30,6 +32,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of texts that are equal apart from whitespace."""
+    send_few_at_once(spark)
     rows = block_naming.exact_duplicates(docs)
     keys = materialize(
         rows.groupBy(F.col("doc_id").alias("id"), "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
@@ -45,6 +48,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
+    send_few_at_once(spark)
     classes = jaccard_join.near_duplicate_classes(docs)
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     others = materialize(classes.groupBy(F.col("doc_id").alias("id")).agg(F.max(first).alias("first")).where("not first"))
@@ -53,6 +57,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, exactly or with few edits."""
+    send_few_at_once(spark)
     leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     leaks = materialize(leaks.select(F.col("doc_id").alias("id")).distinct())
     return docs.join(leaks, _same(docs, leaks), "left_anti")
@@ -60,6 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
+    send_few_at_once(spark)
     return piece_encoding.encode_documents(docs, vocabulary_path(), decoded=True)
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tickwise.llm.batches import SENT_ROWS, SENT_ROWS_SETTING
 
 
 def prose(seed: int, n: int = 150) -> str:
@@ -51,3 +52,17 @@ def test_filters_keep_the_columns_and_take_empty_tables(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs.limit(0), folder)
         assert (kept.columns, kept.count()) == (docs.columns, 0), name
+
+
+def test_stages_send_few_texts_to_a_worker_at_once(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = spark.conf.get(SENT_ROWS_SETTING)
+    try:
+        for name, stage in corpus_pipeline.STAGES:
+            for given, most in (("10000", SENT_ROWS), ("0", SENT_ROWS), ("10", 10)):
+                spark.conf.set(SENT_ROWS_SETTING, given)
+                stage(spark, docs.limit(0), folder)
+                starts = spark.range(0, 3000, 1, 1).mapInArrow(lambda batches: (b.slice(0, 1) for b in batches), "id long").collect()
+                assert [r.id for r in starts] == list(range(0, 3000, most)), name
+    finally:
+        spark.conf.set(SENT_ROWS_SETTING, before)

@@ -26,7 +26,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tickwise.llm.batches import sliced
+from tickwise.llm.batches import release_memory, sliced
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -282,6 +282,7 @@ def encode_documents(docs: DataFrame, model_path: str, decoded: bool = False) ->
                 columns["text"] = pa.array(texts, pa.string())
             yield pa.record_batch(list(columns.values()), names=list(columns))
         pieces.forget()
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", text string" * decoded)
