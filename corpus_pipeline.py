@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import block_naming, decontamination, jaccard_join, piece_encoding, quality
 from tickwise.llm.batches import send_few_at_once
+from tickwise.llm.membership import split_by_members
 from tickwise.llm.queries import vocabulary_path
 from tickwise.session import materialize
 
@@ -37,13 +38,15 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     keys = materialize(
         rows.groupBy(F.col("doc_id").alias("id"), "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     )
-    digest = F.sha2(block_naming.without_whitespace(docs["text"]).cast("binary"), 256)
-    # A row that occurs several times under one id cannot be told from its copies by key.
     special = materialize(keys.where("not kept or n > 1"))
-    repeated = materialize(keys.where("kept and n > 1"))
-    once = docs.join(special, _same(docs, special) & (digest == special["text_sha256"]), "left_anti")
-    several = docs.join(repeated, _same(docs, repeated) & (digest == repeated["text_sha256"]), "left_semi")
-    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    # Most ids have one row that stays; their texts need not move.
+    unsettled, settled = split_by_members(docs, F.xxhash64(docs["doc_id"]), special.select(F.xxhash64("id")))
+    digest = F.sha2(block_naming.without_whitespace(unsettled["text"]).cast("binary"), 256)
+    # A row that occurs several times under one id cannot be told from its copies by key.
+    repeated = materialize(special.where("kept and n > 1"))
+    once = unsettled.join(special, _same(unsettled, special) & (digest == special["text_sha256"]), "left_anti")
+    several = unsettled.join(repeated, _same(unsettled, repeated) & (digest == repeated["text_sha256"]), "left_semi")
+    return settled.unionByName(once).unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_filters_keep_the_columns_and_take_empty_tables(spark, folder):
         assert (kept.columns, kept.count()) == (docs.columns, 0), name
 
 
+def test_only_texts_in_question_move_after_exact_copies_are_known(spark, tmp_path, monkeypatch):
+    """One text in 300 has a copy; the join that drops it must not read all the others."""
+    docs = spark.createDataFrame([(i, prose(i % 299, 5)) for i in range(300)], "doc_id long, text string")
+    moved = []
+    split = corpus_pipeline.split_by_members
+    monkeypatch.setattr(corpus_pipeline, "split_by_members", lambda *a: moved.append(split(*a)) or moved[-1])
+    assert corpus_pipeline.keep_first_copies(spark, docs, str(tmp_path)).count() == 299
+    assert moved[0][0].count() == 1
+
+
 def test_stages_send_few_texts_to_a_worker_at_once(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     before = spark.conf.get(SENT_ROWS_SETTING)

@@ -75,8 +75,9 @@ def text_identity(
         without_whitespace(F.col("text")).cast("binary").alias("body"),
     )
     names = name_blocks(bodies, fingerprint, block_bytes)
-    by_bytes = names.where("block is not null").select(
-        F.col("print").alias("p"), F.col("block").alias("b"), F.col("name").alias("exact_name")
+    # Written out, so that its measured size, mostly zero, keeps the join below from shuffling every text.
+    by_bytes = materialize(
+        names.where("block is not null").select(F.col("print").alias("p"), F.col("block").alias("b"), F.col("name").alias("exact_name"))
     )
     by_print = names.where("block is null").select("print", "name")
     rows = bodies.select(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.batches import sliced
 from tickwise.llm.components import connected_components
+from tickwise.llm.membership import split_by_members
 from tickwise.llm.suffix_repeats import PrefixHashes
 from tickwise.session import materialize
 
@@ -42,7 +43,6 @@ SHINGLES_AN_ENTRY = 16
 #: Shingles that one task compares at a time, whatever the number of sets.
 BLOCK_SHINGLES = 1 << 20
 PART_BYTES = 1 << 20
-FILTER_BITS = 27
 SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _STEPS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -221,23 +221,6 @@ def _listed_tokens(heads: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return tokens[order], np.minimum(rows["uses"].to_numpy(np.int64)[order], 1 << 30).astype(np.int32)
 
 
-def _maybe_among(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose print has its bit set in a bitmap of the members' prints.
-
-    All members stay, with few others, so a later join moves few texts.  The
-    bitmap has 2^27 bits, in 4096 rows of 4 KB, whatever the number of members.
-    """
-    slot = f"(%s & {(1 << FILTER_BITS) - 1})"
-    bits = members.select(F.expr(f"{slot % 'p'} >> 15").alias("part"), F.expr(f"{slot % 'p'} & 32767").alias("bit"))
-    bitmap = bits.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    byte = "cast(conv(hex(substring(bits, cast((print & 32767) >> 3 as int) + 1, 1)), 16, 10) as int)"
-    return (
-        texts.join(F.broadcast(bitmap), F.expr(f"{slot % 'print'} >> 15") == F.col("part"))
-        .where(F.expr(f"(({byte} >> cast(print & 7 as int)) & 1) = 1"))
-        .select(*texts.columns)
-    )
-
-
 def near_duplicate_classes(
     docs: DataFrame, words: int = WORDS, percent: int = PERCENT, most_listed: int = LISTED_TOKENS, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -362,8 +345,9 @@ def near_duplicate_classes(
         if len(nodes) > 1:
             yield found()
 
+    candidates, _ = split_by_members(texts, F.col("print"), members.select("p"))
     links = (
-        _maybe_among(texts, members).join(members, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("p")))
+        candidates.join(members, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("p")))
         .select("root", "cells", "text")
         .mapInArrow(tokenise, "root long, cells array<int>, node long, tokens binary")
         .select("root", F.explode("cells").alias("cell"), "node", "tokens")
